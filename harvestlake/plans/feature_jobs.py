@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlake.operators import cleaning, columns, features
+from harvestlake.plans import sqltext as _q
 from harvestlake.plans.layers import to_silver
 from harvestlake.plans.tables import observations
 from harvestlake.schema import GOLD_COLUMNS, MEASURES, REQUIRED_COLUMNS, WEATHER_VOCABULARY
@@ -107,3 +108,56 @@ def select_numeric(spark: SparkSession, root: str) -> DataFrame:
 def require_columns(spark: SparkSession, root: str) -> DataFrame:
     """The observations unchanged once N, P, K and Soil_Fertility_Index are known to exist."""
     return columns.require_columns(observations(spark, root), REQUIRED_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+MEAN_IMPUTE_SQL = "SELECT " + _q.observation_select(
+    {c: _q.impute_expr(c, integer) for c, integer in _q.MEASURE_IS_INTEGER.items()}) + " FROM field_observations"
+
+ROUND_MEASURES_SQL = "SELECT " + _q.observation_select(
+    {"Rainfall_mm": _q.r2("Rainfall_mm"), "Temperature_Celsius": _q.r2("Temperature_Celsius")}) + \
+    " FROM field_observations"
+
+UNIT_CONVERT_SQL = "SELECT " + _q.observation_select({"Rainfall_mm": _q.r2("Rainfall_mm")}) + \
+    f", {_q.r2(_q.r2('Rainfall_mm') + ' / 10')} AS Rainfall_cm FROM field_observations"
+
+FLAGS_TO_INT_SQL = "SELECT " + _q.observation_select(
+    {"Fertilizer_Used": "CAST(Fertilizer_Used AS INTEGER)", "Irrigation_Used": "CAST(Irrigation_Used AS INTEGER)"}) + \
+    " FROM field_observations"
+
+SOIL_FERTILITY_INDEX_SQL = "SELECT " + _q.observation_select(
+    {"Soil_Fertility_Index": _q.r2("CAST(CAST(N AS BIGINT) + P + K AS DOUBLE) / 3")}) + " FROM field_observations"
+
+NUTRIENT_RATIOS_SQL = "SELECT " + _q.observation_select() + \
+    f", {_q.r2(_q.ratio('N', 'P'))} AS N_to_P, {_q.r2(_q.ratio('P', 'K'))} AS P_to_K, " \
+    f"{_q.r2(_q.ratio('N', 'K'))} AS N_to_K FROM field_observations"
+
+SUPPORT_LEVEL_SQL = "SELECT " + _q.observation_select() + \
+    ", CAST(Fertilizer_Used AS INTEGER) + CAST(Irrigation_Used AS INTEGER) AS Support_Level FROM field_observations"
+
+WEATHER_ONE_HOT_SQL = "SELECT " + _q.observation_select() + \
+    ", CASE WHEN Weather_Condition = 'Sunny' THEN 1 ELSE 0 END AS Weather_Sunny" \
+    ", CASE WHEN Weather_Condition = 'Rainy' THEN 1 ELSE 0 END AS Weather_Rainy" \
+    ", CASE WHEN Weather_Condition = 'Cloudy' THEN 1 ELSE 0 END AS Weather_Cloudy FROM field_observations"
+
+REGIONAL_MEAN_RAINFALL_SQL = \
+    f"SELECT obs_id, loaded_at, Region, Rainfall_cm, Avg_Rainfall FROM {_q.REGIONAL_RAINFALL_SQL}"
+
+RAINFALL_DEVIATION_SQL = \
+    f"SELECT obs_id, loaded_at, Region, Rainfall_cm, Avg_Rainfall, Rainfall_Deviation FROM {_q.REGIONAL_RAINFALL_SQL}"
+
+CLIMATE_STRESS_INDEX_SQL = (
+    "SELECT obs_id, loaded_at, Region, Rainfall_Deviation, Temperature_C, Days_to_Harvest, Climate_Stress_Index "
+    f"FROM {_q.CLIMATE_STRESS_SQL}")
+
+RENAME_COLUMNS_SQL = "SELECT " + _q.observation_select(rename={"Temperature_Celsius": "Temperature_C"}) + \
+    " FROM field_observations"
+
+CURATED_PROJECTION_SQL = \
+    "SELECT Region, Crop, Soil_Type, Days_to_Harvest, Yield_tons_per_hectare, Soil_Fertility_Index FROM field_observations"
+
+SELECT_NUMERIC_SQL = ("SELECT obs_id, field_id, Rainfall_mm, Temperature_Celsius, Days_to_Harvest, N, P, K, "
+                      "Soil_Fertility_Index, Yield_tons_per_hectare FROM field_observations")
+
+REQUIRE_COLUMNS_SQL = "SELECT * FROM field_observations"

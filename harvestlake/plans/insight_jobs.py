@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from harvestlake.functions.numeric import utc_year
 from harvestlake.operators import features, fields, insights, versions
+from harvestlake.plans import sqltext as _q
 from harvestlake.plans.feature_jobs import climate_stress, regional_rainfall
 from harvestlake.plans.tables import field_registry, observations
 from harvestlake.schema import CORRELATED_FEATURES, WEATHER_VOCABULARY, YIELD
@@ -122,3 +123,138 @@ def stratified_sample_by_crop(spark: SparkSession, root: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of each measured input with yield."""
     return insights.feature_correlations(observations(spark, root), CORRELATED_FEATURES, YIELD)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SUPPORT_SQL = "CAST(Fertilizer_Used AS INTEGER) + CAST(Irrigation_Used AS INTEGER)"
+WITH_SUPPORT_SQL = f"(SELECT *, {SUPPORT_SQL} AS Support_Level FROM field_observations)"
+
+YEARLY_CROP_SUMMARY_SQL = f"""
+SELECT CAST(year({_q.utc('recorded_at')}) AS INTEGER) AS year, Crop, count(*) AS n,
+       avg(Yield_tons_per_hectare) AS mean_yield, avg(Rainfall_mm) AS mean_rainfall_mm
+FROM {_q.LATEST_OBSERVATIONS_SQL} GROUP BY 1, 2
+"""
+
+FIELD_YEARLY_TREND_SQL = f"""
+SELECT field_id, year, n, mean_yield,
+       lag(year) OVER w AS prev_year, lag(mean_yield) OVER w AS prev_mean_yield,
+       mean_yield - lag(mean_yield) OVER w AS change
+FROM (SELECT field_id, CAST(year({_q.utc('recorded_at')}) AS INTEGER) AS year, count(*) AS n,
+             avg(Yield_tons_per_hectare) AS mean_yield
+      FROM {_q.LATEST_OBSERVATIONS_SQL}
+      WHERE field_id IS NOT NULL AND recorded_at IS NOT NULL AND Yield_tons_per_hectare IS NOT NULL GROUP BY 1, 2)
+WINDOW w AS (PARTITION BY field_id ORDER BY year)
+"""
+
+TOP_FIELDS_BY_YIELD_SQL = f"""
+SELECT Region, rank, field_id, n, mean_yield FROM (
+  SELECT Region, field_id, n, mean_yield,
+         CAST(row_number() OVER (PARTITION BY Region ORDER BY mean_yield DESC, field_id) AS INTEGER) AS rank
+  FROM (SELECT Region, field_id, count(*) AS n, avg(Yield_tons_per_hectare) AS mean_yield
+        FROM {_q.LATEST_OBSERVATIONS_SQL}
+        WHERE Region IS NOT NULL AND field_id IS NOT NULL AND Yield_tons_per_hectare IS NOT NULL
+        GROUP BY 1, 2 HAVING count(*) >= 3))
+WHERE rank <= 5
+"""
+
+FIELD_PRODUCTION_SQL = f"""
+SELECT f.region, CAST(year({_q.utc('o.recorded_at')}) AS INTEGER) AS year, count(*) AS n_obs,
+       count(o.Yield_tons_per_hectare * f.area_ha) AS n_measured,
+       sum(o.Yield_tons_per_hectare * f.area_ha) AS total_tonnes, count(DISTINCT o.field_id) AS n_fields
+FROM {_q.LATEST_OBSERVATIONS_SQL} o JOIN fields f ON o.field_id = f.field_id
+GROUP BY 1, 2
+"""
+
+ORPHAN_OBSERVATIONS_SQL = """
+SELECT obs_id, loaded_at, field_id, CASE WHEN field_id IS NULL THEN 'null_field' ELSE 'unknown_field' END AS reason
+FROM field_observations o
+WHERE field_id IS NULL OR NOT EXISTS (SELECT 1 FROM fields f WHERE f.field_id = o.field_id)
+"""
+
+FIELD_REGISTRY_MISMATCH_SQL = f"""
+WITH j AS (
+  SELECT o.field_id,
+         nullif(lower(trim(o.Region, ' ')), '') AS orr, nullif(lower(trim(f.region, ' ')), '') AS fr,
+         nullif(lower(trim(o.Soil_Type, ' ')), '') AS os, nullif(lower(trim(f.soil_type, ' ')), '') AS fs
+  FROM {_q.LATEST_OBSERVATIONS_SQL} o JOIN fields f ON o.field_id = f.field_id)
+SELECT field_id, count(*) AS n_obs,
+       count(*) FILTER (WHERE orr <> fr) AS n_region_diff, count(*) FILTER (WHERE os <> fs) AS n_soil_diff
+FROM j GROUP BY field_id HAVING count(*) FILTER (WHERE orr <> fr) > 0 OR count(*) FILTER (WHERE os <> fs) > 0
+"""
+
+YIELD_BY_SUPPORT_SQL = f"""
+SELECT Support_Level, count(*) AS n, avg(Yield_tons_per_hectare) AS mean_yield FROM {WITH_SUPPORT_SQL}
+WHERE Support_Level IS NOT NULL AND Yield_tons_per_hectare IS NOT NULL GROUP BY 1
+"""
+
+
+def _binned_sql(source: str, x: str, width: float) -> str:
+    return f"""
+SELECT CAST(floor({x} / {width}) AS BIGINT) AS x_bin, CAST(floor(Yield_tons_per_hectare / 1.0) AS BIGINT) AS y_bin,
+       count(*) AS n, avg(Yield_tons_per_hectare) AS mean_y
+FROM {source} WHERE {_q.finite(x)} AND {_q.finite('Yield_tons_per_hectare')} GROUP BY 1, 2
+"""
+
+
+YIELD_VS_RAINFALL_SQL = _binned_sql(_q.REGIONAL_RAINFALL_SQL, "Rainfall_Deviation", 5.0)
+
+YIELD_VS_CLIMATE_STRESS_SQL = _binned_sql(_q.CLIMATE_STRESS_SQL, "Climate_Stress_Index", 1.0)
+
+CROP_SUPPORT_DISTRIBUTION_SQL = f"""
+SELECT Crop, Support_Level, n, n / sum(n) OVER (PARTITION BY Crop) AS share
+FROM (SELECT Crop, Support_Level, count(*) AS n FROM {WITH_SUPPORT_SQL} GROUP BY 1, 2)
+"""
+
+STRESS_YIELD_CORRELATION_SQL = f"""
+SELECT count(*) AS n,
+       covar_pop(x, y) / nullif(stddev_pop(x) * stddev_pop(y), 0) AS r
+FROM (SELECT Climate_Stress_Index AS x, Yield_tons_per_hectare AS y FROM {_q.CLIMATE_STRESS_SQL})
+WHERE {_q.finite('x')} AND {_q.finite('y')}
+"""
+
+YIELD_BY_CROP_REGION_SQL = """
+SELECT Crop, Region, count(*) AS n, count(Yield_tons_per_hectare) AS n_yield, avg(Yield_tons_per_hectare) AS mean_yield,
+       min(Yield_tons_per_hectare) AS min_yield, max(Yield_tons_per_hectare) AS max_yield,
+       CASE WHEN count(Yield_tons_per_hectare) >= 2 THEN stddev_samp(Yield_tons_per_hectare) END AS stddev_yield
+FROM field_observations GROUP BY 1, 2
+"""
+
+YIELD_ROLLUP_SQL = """
+SELECT CAST(grouping(Crop) + grouping(Region) AS INTEGER) AS level, Crop, Region, count(*) AS n,
+       avg(Yield_tons_per_hectare) AS mean_yield
+FROM field_observations GROUP BY ROLLUP (Crop, Region)
+"""
+
+SUPPORT_PIVOT_BY_CROP_SQL = f"""
+SELECT Crop,
+       avg(Yield_tons_per_hectare) FILTER (WHERE Support_Level = 0) AS yield_s0,
+       avg(Yield_tons_per_hectare) FILTER (WHERE Support_Level = 1) AS yield_s1,
+       avg(Yield_tons_per_hectare) FILTER (WHERE Support_Level = 2) AS yield_s2
+FROM {WITH_SUPPORT_SQL} GROUP BY Crop
+"""
+
+SUPPORT_UPLIFT_BY_CROP_SQL = f"""
+SELECT Crop, n0, n2, mean0, mean2, mean2 - mean0 AS uplift FROM (
+  SELECT Crop, count(*) FILTER (WHERE Support_Level = 0) AS n0, count(*) FILTER (WHERE Support_Level = 2) AS n2,
+         avg(Yield_tons_per_hectare) FILTER (WHERE Support_Level = 0) AS mean0,
+         avg(Yield_tons_per_hectare) FILTER (WHERE Support_Level = 2) AS mean2
+  FROM {WITH_SUPPORT_SQL} WHERE Yield_tons_per_hectare IS NOT NULL GROUP BY Crop)
+"""
+
+YIELD_BY_WEATHER_SQL = """
+SELECT Weather_Condition, count(*) AS n, avg(Yield_tons_per_hectare) AS mean_yield,
+       coalesce(Weather_Condition IN ('Sunny', 'Rainy', 'Cloudy'), false) AS in_vocabulary
+FROM field_observations GROUP BY 1
+"""
+
+EXACT_FIELDS_BY_REGION_SQL = """
+SELECT Region, count(*) AS n_rows, count(DISTINCT field_id) AS n_fields FROM field_observations GROUP BY 1
+"""
+
+FEATURE_CORRELATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, count(*) AS n, covar_pop(x, y) / nullif(stddev_pop(x) * stddev_pop(y), 0) AS r "
+    f"FROM (SELECT CAST({c} AS DOUBLE) AS x, Yield_tons_per_hectare AS y FROM field_observations) "
+    f"WHERE {_q.finite('x')} AND {_q.finite('y')}"
+    for c in CORRELATED_FEATURES
+)

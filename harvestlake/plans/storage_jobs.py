@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestlake.plans import sqltext as _q
 from harvestlake.plans.tables import landing_lines, observations
 from harvestlake.schema import PARTITION_COLUMNS, partitioned_schema
 from harvestlake.session import new_work_dir
@@ -70,3 +71,25 @@ def csv_sink_parallel(spark: SparkSession, root: str) -> DataFrame:
 def csv_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Every landing file parsed by its own header into one typed table; no file rejected."""
     return landing.parse_landing(landing_lines(spark, root), reject_missing=False)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Read back from Crop=/Region= folders: partition columns last, empty labels as NULL.
+_PARTITIONED_READBACK = (
+    "SELECT " + _q.observation_select(drop=("Crop", "Region"))
+    + ", nullif(Crop, '') AS Crop, nullif(Region, '') AS Region FROM field_observations")
+
+PARQUET_SCAN_SQL = "SELECT * FROM field_observations"
+PARTITIONED_SCAN_SQL = _PARTITIONED_READBACK
+PARQUET_SINK_PARTITIONED_SQL = _PARTITIONED_READBACK
+PARQUET_SINK_COMPACT_SQL = "SELECT * FROM field_observations"
+
+# Read back from header CSV files: values exact, empty strings as NULL.
+_CSV_READBACK = "SELECT " + _q.observation_select(
+    {c: f"nullif({c}, '')" for c in ["Region", "Soil_Type", "Crop", "Weather_Condition", "source_file", "notes"]}
+) + " FROM field_observations"
+
+CSV_LAYER_SCAN_SQL = _CSV_READBACK
+CSV_SINK_COMPACT_SQL = _CSV_READBACK
+CSV_SINK_PARALLEL_SQL = _CSV_READBACK

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestlake.operators import versions, weather
+from harvestlake.plans import sqltext as _q
 from harvestlake.plans.tables import observations, weather_feed
 
 
@@ -23,3 +24,32 @@ def observation_weather_asof(spark: SparkSession, root: str) -> DataFrame:
 def weather_station_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Stretches of more than three days without a reading from a station."""
     return weather.station_gaps(weather.first_arrivals(weather_feed(spark, root)), 72.0)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+WEATHER_DAILY_REGION_SQL = f"""
+SELECT region, CAST({_q.utc('read_at')} AS DATE) AS day, count(*) AS n, sum(rainfall_mm) AS total_rain_mm,
+       min(temperature_c) AS min_temp_c, max(temperature_c) AS max_temp_c, avg(temperature_c) AS mean_temp_c,
+       count(*) FILTER (WHERE condition = 'Rainy') AS n_rainy
+FROM {_q.FIRST_ARRIVALS_SQL} GROUP BY 1, 2
+"""
+
+OBSERVATION_WEATHER_ASOF_SQL = f"""
+WITH o AS (SELECT obs_id, recorded_at, Region FROM {_q.LATEST_OBSERVATIONS_SQL}),
+     r AS (SELECT reading_id, region, read_at, temperature_c, rainfall_mm FROM {_q.FIRST_ARRIVALS_SQL}),
+     m AS (SELECT o.obs_id, r.reading_id, r.read_at, r.temperature_c, r.rainfall_mm
+           FROM o JOIN r ON r.region = o.Region
+            AND r.read_at <= o.recorded_at AND r.read_at >= o.recorded_at - INTERVAL 24 HOUR
+           QUALIFY row_number() OVER (PARTITION BY o.obs_id ORDER BY r.read_at DESC, r.reading_id) = 1)
+SELECT o.obs_id, o.recorded_at, o.Region, m.reading_id, m.read_at, m.temperature_c, m.rainfall_mm
+FROM o LEFT JOIN m ON o.obs_id = m.obs_id
+"""
+
+WEATHER_STATION_GAPS_SQL = f"""
+SELECT station_code, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 3600000000.0 AS gap_hours
+FROM (SELECT station_code, lag(read_at) OVER (PARTITION BY station_code ORDER BY read_at) AS gap_start,
+             read_at AS gap_end
+      FROM (SELECT DISTINCT station_code, read_at FROM {_q.FIRST_ARRIVALS_SQL}))
+WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 72 * 3600000000
+"""
