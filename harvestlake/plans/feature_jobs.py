@@ -161,3 +161,5 @@ SELECT_NUMERIC_SQL = ("SELECT obs_id, field_id, Rainfall_mm, Temperature_Celsius
                       "Soil_Fertility_Index, Yield_tons_per_hectare FROM field_observations")
 
 REQUIRE_COLUMNS_SQL = "SELECT * FROM field_observations"
+
+OPTIONAL_FEATURES_SQL = _q.silver_sql(with_rainfall=False)

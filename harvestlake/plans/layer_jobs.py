@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from harvestlake.operators import versions
 from harvestlake.plans import layers
+from harvestlake.plans import sqltext as _q
 from harvestlake.plans.tables import landing_lines, observations
 from harvestlake.schema import PARTITION_COLUMNS, partitioned_schema
 from harvestlake.session import new_work_dir
@@ -84,3 +85,36 @@ def csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def csv_header_drift(spark: SparkSession, root: str) -> DataFrame:
     """Each landing file's header against the expected observation columns."""
     return landing.header_drift(landing_lines(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SILVER_BUILD_SQL = _q.SILVER_READBACK_SQL
+
+GOLD_BUILD_SQL = _q.GOLD_SQL
+
+INSIGHT_REPORT_SQL = f"""
+WITH gold AS ({_q.GOLD_SQL})
+SELECT 'yield_by_support' AS chart, CAST(Support_Level AS BIGINT) AS x_bin, CAST(NULL AS BIGINT) AS y_bin,
+       count(*) AS n, avg(Yield_tons_per_hectare) AS mean_y
+FROM gold WHERE Support_Level IS NOT NULL AND Yield_tons_per_hectare IS NOT NULL GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'yield_vs_rainfall', CAST(floor(Rainfall_Deviation / 5.0) AS BIGINT), CAST(floor(Yield_tons_per_hectare) AS BIGINT),
+       count(*), avg(Yield_tons_per_hectare)
+FROM gold WHERE {_q.finite('Rainfall_Deviation')} AND {_q.finite('Yield_tons_per_hectare')} GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'yield_vs_climate_stress', CAST(floor(Climate_Stress_Index / 1.0) AS BIGINT),
+       CAST(floor(Yield_tons_per_hectare) AS BIGINT), count(*), avg(Yield_tons_per_hectare)
+FROM gold WHERE {_q.finite('Climate_Stress_Index')} AND {_q.finite('Yield_tons_per_hectare')} GROUP BY 1, 2, 3
+"""
+
+SILVER_UPSERT_SQL = f"SELECT * FROM {_q.LATEST_OBSERVATIONS_SQL}"
+
+CROP_PARTITION_REWRITE_SQL = f"""
+WITH rows AS (
+  SELECT * FROM field_observations WHERE Crop IS DISTINCT FROM 'Maize'
+  UNION ALL
+  SELECT * FROM (SELECT DISTINCT * FROM field_observations WHERE Crop = 'Maize'))
+SELECT {_q.observation_select(drop=("Crop", "Region"))}, nullif(Crop, '') AS Crop, nullif(Region, '') AS Region
+FROM rows
+"""

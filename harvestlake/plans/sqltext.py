@@ -85,3 +85,42 @@ MEASURE_IS_INTEGER = {
     "Rainfall_mm": False, "Temperature_Celsius": False, "Days_to_Harvest": True, "N": True, "P": True,
     "K": True, "Soil_Fertility_Index": False, "Yield_tons_per_hectare": False,
 }
+
+
+def silver_sql(with_rainfall: bool = True) -> str:
+    """The silver rules in SQL: imputation, rounding, flags, regional features, ratios, indicators, stress."""
+    imputed = observation_select({c: impute_expr(c, integer) for c, integer in MEASURE_IS_INTEGER.items()})
+    rain = f"{r2('Rainfall_mm')} AS Rainfall_mm, " if with_rainfall else ""
+    base = (
+        "SELECT obs_id, field_id, Region, Soil_Type, Crop, " + rain
+        + f"{r2('Temperature_Celsius')} AS Temperature_C, CAST(Fertilizer_Used AS INTEGER) AS Fertilizer_Used, "
+        "CAST(Irrigation_Used AS INTEGER) AS Irrigation_Used, Weather_Condition, Days_to_Harvest, N, P, K, "
+        f"{r2('CAST(CAST(N AS BIGINT) + P + K AS DOUBLE) / 3')} AS Soil_Fertility_Index, Yield_tons_per_hectare, "
+        f"recorded_at, loaded_at, source_file, notes FROM (SELECT {imputed} FROM field_observations)"
+    )
+    if with_rainfall:
+        base = f"SELECT *, {r2('Rainfall_mm / 10')} AS Rainfall_cm FROM ({base})"
+        base = f"SELECT *, {r2('avg(Rainfall_cm) OVER (PARTITION BY Region)')} AS Avg_Rainfall FROM ({base})"
+        base = f"SELECT *, {r2('Rainfall_cm - Avg_Rainfall')} AS Rainfall_Deviation FROM ({base})"
+    base = (f"SELECT *, {r2(ratio('N', 'P'))} AS N_to_P, {r2(ratio('P', 'K'))} AS P_to_K, "
+            f"{r2(ratio('N', 'K'))} AS N_to_K, Fertilizer_Used + Irrigation_Used AS Support_Level, "
+            "CASE WHEN Weather_Condition = 'Sunny' THEN 1 ELSE 0 END AS Weather_Sunny, "
+            "CASE WHEN Weather_Condition = 'Rainy' THEN 1 ELSE 0 END AS Weather_Rainy, "
+            f"CASE WHEN Weather_Condition = 'Cloudy' THEN 1 ELSE 0 END AS Weather_Cloudy FROM ({base})")
+    if with_rainfall:
+        stress = r2("(Rainfall_Deviation * Temperature_C) / nullif(CAST(Days_to_Harvest AS DOUBLE), 0)")
+        base = f"SELECT *, {stress} AS Climate_Stress_Index FROM ({base})"
+    return base
+
+
+# Silver as read back from its Crop=/Region= folders.
+SILVER_READBACK_SQL = (
+    "SELECT * EXCLUDE (Crop, Region), nullif(Crop, '') AS Crop, nullif(Region, '') AS Region "
+    f"FROM ({silver_sql(True)})"
+)
+
+GOLD_SQL = (
+    "SELECT Region, Crop, Soil_Type, Days_to_Harvest, Rainfall_cm, Temperature_C, Yield_tons_per_hectare, "
+    "Rainfall_Deviation, Soil_Fertility_Index, N_to_P, P_to_K, N_to_K, Support_Level, Weather_Sunny, "
+    f"Weather_Rainy, Weather_Cloudy, Climate_Stress_Index FROM ({SILVER_READBACK_SQL})"
+)

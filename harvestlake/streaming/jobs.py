@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from harvestlake.plans import sqltext as _q
 from harvestlake.plans.tables import read_table
 from harvestlake.session import new_work_dir
 from harvestlake.streaming import landing, observations, weather
@@ -48,3 +49,34 @@ def bronze_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "bronze-stream")
     return landing.bronze_stream(spark, _stream(spark, root, "csv_drops"), f"{work}/bronze", f"{work}/rejected",
                                  f"{work}/checkpoint")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+WEATHER_STREAM_DEDUP_SQL = f"SELECT * FROM {_q.FIRST_ARRIVALS_SQL}"
+
+WEATHER_HOURLY_STREAM_SQL = f"""
+SELECT region, time_bucket(INTERVAL 1 HOUR, read_at) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, read_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS n, sum(rainfall_mm) AS total_rain_mm, avg(temperature_c) AS mean_temp_c
+FROM {_q.FIRST_ARRIVALS_SQL} WHERE arrived_at <= read_at + INTERVAL 2 HOUR GROUP BY 1, 2, 3
+"""
+
+STREAMING_ROW_FEATURES_SQL = f"""
+SELECT obs_id, loaded_at, {_q.r2(_q.r2('Rainfall_mm') + ' / 10')} AS Rainfall_cm,
+       {_q.r2('Temperature_Celsius')} AS Temperature_C,
+       CAST(Fertilizer_Used AS INTEGER) AS Fertilizer_Used, CAST(Irrigation_Used AS INTEGER) AS Irrigation_Used,
+       {_q.r2('CAST(CAST(N AS BIGINT) + P + K AS DOUBLE) / 3')} AS Soil_Fertility_Index,
+       {_q.r2(_q.ratio('N', 'P'))} AS N_to_P, {_q.r2(_q.ratio('P', 'K'))} AS P_to_K,
+       {_q.r2(_q.ratio('N', 'K'))} AS N_to_K,
+       CAST(Fertilizer_Used AS INTEGER) + CAST(Irrigation_Used AS INTEGER) AS Support_Level,
+       CASE WHEN Weather_Condition = 'Sunny' THEN 1 ELSE 0 END AS Weather_Sunny,
+       CASE WHEN Weather_Condition = 'Rainy' THEN 1 ELSE 0 END AS Weather_Rainy,
+       CASE WHEN Weather_Condition = 'Cloudy' THEN 1 ELSE 0 END AS Weather_Cloudy
+FROM field_observations
+"""
+
+REGIONAL_RAINFALL_STREAM_SQL = f"""
+SELECT Region, count(Rainfall_cm) AS n, avg(Rainfall_cm) AS mean_rainfall_cm, {_q.r2('avg(Rainfall_cm)')} AS Avg_Rainfall
+FROM (SELECT Region, {_q.r2(_q.r2('Rainfall_mm') + ' / 10')} AS Rainfall_cm FROM field_observations) GROUP BY 1
+"""

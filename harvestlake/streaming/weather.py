@@ -7,60 +7,99 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harvestlake.operators.weather import first_arrivals
-from harvestlake.streaming.sources import (
-    committed_batches, latest_per_key, run_to_completion, write_batch,
-)
+from harvestlake.streaming.sources import committed_batches, run_to_completion, write_batch
+
+
+KEY_SCHEMA = T.StructType([T.StructField("reading_id", T.LongType())])
+
+
+def unseen_first_arrivals(spark: SparkSession, batch: DataFrame, batch_id: int, seen: str,
+                          key_schema: T.StructType = KEY_SCHEMA) -> DataFrame:
+    """The batch's earliest copy of each reading that no earlier batch has passed on.
+
+    ``seen`` holds the keys passed on by earlier batches (one folder per
+    batch); the anti join reads only that key column. Keys from the batch's
+    own earlier attempt are ignored, so a replayed batch gives the same rows.
+    """
+    firsts = first_arrivals(batch)
+    earlier = committed_batches(spark, seen, key_schema, before=batch_id).select("reading_id")
+    return firsts.join(earlier, "reading_id", "left_anti")
 
 
 def dedup_stream(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Pass each reading on once: its earliest-arriving copy.
 
-    Each micro-batch keeps the earliest copy of every reading it holds, then
-    drops readings already written by earlier batches (a left anti join on
-    the key column of the output table, which is the durable seen-set), and
-    writes the rest as its own batch folder. A replayed batch ignores its own
-    earlier output and overwrites it, so no reading is emitted twice.
+    Each micro-batch keeps the earliest copy of every reading it holds, drops
+    readings already written by earlier batches (the output table is the
+    durable seen-set) and writes the rest as its own batch folder. A replayed
+    batch ignores its own earlier output and overwrites it, so no reading is
+    emitted twice.
     """
     schema = feed.schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_arrivals(batch)
-        seen = committed_batches(spark, out, schema, before=batch_id).select("reading_id")
-        write_batch(firsts.join(seen, "reading_id", "left_anti"), out, batch_id)
+        write_batch(unseen_first_arrivals(spark, batch, batch_id, out), out, batch_id)
 
     run_to_completion(feed.writeStream.foreachBatch(process), checkpoint)
     return committed_batches(spark, out, schema).drop("batch_id")
 
 
+PARTIAL_SCHEMA = T.StructType([
+    T.StructField("region", T.StringType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()), T.StructField("n", T.LongType()),
+    T.StructField("rain_sum", T.DoubleType()), T.StructField("rain_n", T.LongType()),
+    T.StructField("temp_sum", T.DoubleType()), T.StructField("temp_n", T.LongType()),
+    T.StructField("last_arrival", T.TimestampType()),
+])
+
+
 def hourly_windows_stream(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str,
-                          max_lag: str = "2 hours", watermark: str = "3 hours") -> DataFrame:
+                          max_lag_hours: int = 2) -> DataFrame:
     """Hourly per-region aggregates of on-time readings, by event time.
 
-    A reading is on time when its first arrival is at most ``max_lag`` after
-    its reading time; later copies are then dropped by a watermarked
-    deduplication, whose state is evicted once the watermark passes. The
-    watermark delay exceeds ``max_lag``, so with input in arrival order it
-    never drops an on-time reading. Windows are aggregated in update mode and
-    each batch's changed windows are written under its batch id; the result
-    is every window's latest value, and a window is final once the watermark
-    passes its end.
+    Each reading counts once, as its earliest arrival; it is on time when
+    that arrival is at most ``max_lag_hours`` after the reading time. Every
+    micro-batch takes its unseen first arrivals (see ``unseen_first_arrivals``),
+    keeps the on-time ones and writes per-(region, hour) partial sums under its
+    batch id. The result merges all partials. A window can no longer change
+    once the feed's arrivals pass its end by ``max_lag_hours``
+    (``final_windows``).
     """
-    lag = F.col("arrived_at") <= F.col("read_at") + F.expr(f"INTERVAL {max_lag}")
-    on_time = (feed.where(lag).withWatermark("read_at", watermark)
-               .dropDuplicates(["reading_id", "read_at"]))
-    hourly = on_time.groupBy("region", F.window("read_at", "1 hour")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rainfall_mm").alias("total_rain_mm"),
-        F.avg("temperature_c").alias("mean_temp_c"))
-    shaped = hourly.select("region", F.col("window.start").alias("window_start"),
-                           F.col("window.end").alias("window_end"), "n", "total_rain_mm", "mean_temp_c")
-    schema = T.StructType([
-        T.StructField("region", T.StringType()), T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()), T.StructField("n", T.LongType()),
-        T.StructField("total_rain_mm", T.DoubleType()), T.StructField("mean_temp_c", T.DoubleType()),
-    ])
+    seen = f"{out}/seen"
+    partials = f"{out}/partials"
+    lag = F.expr(f"INTERVAL {int(max_lag_hours)} HOURS")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        fresh = unseen_first_arrivals(spark, batch, batch_id, seen)
+        fresh = fresh.persist()
+        write_batch(fresh.select("reading_id"), seen, batch_id)
+        on_time = fresh.where(F.col("arrived_at") <= F.col("read_at") + lag)
+        partial = on_time.groupBy("region", F.window("read_at", "1 hour").alias("w")).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("rainfall_mm").alias("rain_sum"), F.count("rainfall_mm").alias("rain_n"),
+            F.sum("temperature_c").alias("temp_sum"), F.count("temperature_c").alias("temp_n"),
+            F.max("arrived_at").alias("last_arrival"))
+        write_batch(partial.select("region", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                   "n", "rain_sum", "rain_n", "temp_sum", "temp_n", "last_arrival"),
+                    partials, batch_id)
+        fresh.unpersist()
+
+    run_to_completion(feed.writeStream.foreachBatch(process), checkpoint)
+    return merge_hourly_partials(committed_batches(spark, partials, PARTIAL_SCHEMA))
+
+
+def merge_hourly_partials(partials: DataFrame) -> DataFrame:
+    """Combine per-batch partial sums into one row per (region, window)."""
+    merged = partials.groupBy("region", "window_start", "window_end").agg(
+        F.sum("n").alias("n"), F.sum("rain_sum").alias("rain_sum"), F.sum("rain_n").alias("rain_n"),
+        F.sum("temp_sum").alias("temp_sum"), F.sum("temp_n").alias("temp_n"))
+    return merged.select(
+        "region", "window_start", "window_end", F.col("n").cast("bigint").alias("n"),
+        F.when(F.col("rain_n") > 0, F.col("rain_sum")).alias("total_rain_mm"),
+        F.when(F.col("temp_n") > 0, F.col("temp_sum") / F.col("temp_n")).alias("mean_temp_c"))
+
 
-    run_to_completion(shaped.writeStream.outputMode("update").foreachBatch(process), checkpoint)
-    return latest_per_key(committed_batches(spark, out, schema), ["region", "window_start"])
+def final_windows(windows: DataFrame, latest_arrival, max_lag_hours: int = 2) -> DataFrame:
+    """The windows that can no longer change once arrivals have reached ``latest_arrival``."""
+    bound = F.lit(latest_arrival).cast("timestamp") - F.expr(f"INTERVAL {int(max_lag_hours)} HOURS")
+    return windows.where(F.col("window_end") <= bound)
