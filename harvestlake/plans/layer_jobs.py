@@ -118,3 +118,32 @@ WITH rows AS (
 SELECT {_q.observation_select(drop=("Crop", "Region"))}, nullif(Crop, '') AS Crop, nullif(Region, '') AS Region
 FROM rows
 """
+
+BRONZE_INGEST_SQL = f"SELECT {_q.LANDING_COLUMNS_SQL} FROM {_q.LANDING_ROWS_SQL} WHERE len(missing_required) = 0"
+
+MEDALLION_REFRESH_SQL = _q.gold_from(
+    f"(SELECT * FROM {_q.LANDING_ROWS_SQL} WHERE len(missing_required) = 0)",
+    f"(SELECT * FROM {_q.LANDING_ROWS_SQL} WHERE len(missing_required) = 0)")
+
+CSV_QUARANTINE_SQL = f"""
+SELECT file_name, line_no, line, reason FROM (
+  SELECT file_name, CAST(line_no AS INTEGER) AS line_no, line,
+         CASE WHEN len(missing_required) > 0 THEN 'missing_columns'
+              WHEN len(fields) <> len(header) THEN 'field_count'
+              WHEN {_q.LANDING_BAD_VALUE_SQL} THEN 'bad_value' END AS reason
+  FROM {_q.LANDING_BOUND_SQL})
+WHERE reason IS NOT NULL
+"""
+
+CSV_HEADER_DRIFT_SQL = f"""
+WITH counts AS (SELECT file_name, count(*) AS data_lines FROM csv_drops
+                WHERE line_no > 1 AND NOT {_q.BLANK_SQL} GROUP BY file_name)
+SELECT h.file_name, CAST(len(header) AS INTEGER) AS n_columns, coalesce(c.data_lines, 0) AS data_lines,
+       list_filter({_q.EXPECTED_HEADER_SQL}, lambda x: NOT list_contains(header, x)) AS missing,
+       list_filter(header, lambda x: NOT list_contains({_q.EXPECTED_HEADER_SQL} || ['obs_id'], x)) AS extra,
+       list_filter(header, lambda x: list_contains({_q.EXPECTED_HEADER_SQL}, x))
+         <> list_filter({_q.EXPECTED_HEADER_SQL}, lambda x: list_contains(header, x)) AS reordered,
+       len(list_filter(['N', 'P', 'K', 'Soil_Fertility_Index'], lambda x: NOT list_contains(header, x))) > 0
+         AS rejected
+FROM {_q.LANDING_HEADERS_SQL} h LEFT JOIN counts c USING (file_name)
+"""

@@ -134,3 +134,12 @@ SELECT obs_id, loaded_at, Region, Rainfall_mm, (Rainfall_mm - m) / s AS z FROM (
   FROM field_observations WHERE Rainfall_mm IS NOT NULL AND NOT isnan(Rainfall_mm))
 WHERE s > 0 AND abs(Rainfall_mm - m) > 3 * s
 """
+
+TABLE_PROFILE_SQL = """
+SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name,
+       CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string'
+                        WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(column_type) END AS data_type,
+       (SELECT count(*) FROM field_observations) AS n_rows, CAST(count(*) OVER () AS INTEGER) AS n_columns
+FROM (DESCRIBE field_observations)
+"""

@@ -93,3 +93,5 @@ _CSV_READBACK = "SELECT " + _q.observation_select(
 CSV_LAYER_SCAN_SQL = _CSV_READBACK
 CSV_SINK_COMPACT_SQL = _CSV_READBACK
 CSV_SINK_PARALLEL_SQL = _CSV_READBACK
+
+CSV_INGEST_SQL = f"SELECT {_q.LANDING_COLUMNS_SQL} FROM {_q.LANDING_ROWS_SQL}"

@@ -128,6 +128,6 @@ def header_drift(lines: DataFrame, expected: Sequence[str] = OBSERVATION_COLUMNS
         F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"),
         F.filter(exp, lambda c: ~F.array_contains(header, c)).alias("missing"),
         F.filter(header, lambda c: ~F.array_contains(known, c)).alias("extra"),
-        (F.array_distinct(present_in_header_order) != present_in_expected_order).alias("reordered"),
+        (present_in_header_order != present_in_expected_order).alias("reordered"),
         F.exists(req, lambda c: ~F.array_contains(header, c)).alias("rejected"),
     ))

@@ -80,3 +80,6 @@ REGIONAL_RAINFALL_STREAM_SQL = f"""
 SELECT Region, count(Rainfall_cm) AS n, avg(Rainfall_cm) AS mean_rainfall_cm, {_q.r2('avg(Rainfall_cm)')} AS Avg_Rainfall
 FROM (SELECT Region, {_q.r2(_q.r2('Rainfall_mm') + ' / 10')} AS Rainfall_cm FROM field_observations) GROUP BY 1
 """
+
+BRONZE_STREAM_INGEST_SQL = (
+    f"SELECT {_q.LANDING_COLUMNS_SQL} FROM {_q.LANDING_ROWS_SQL} WHERE len(missing_required) = 0")
