@@ -40,10 +40,10 @@ def apply_fill(df: DataFrame, means: Mapping[str, float | None]) -> DataFrame:
             fill = F.lit(float(m)).cast(dtype)
         elif isinstance(dtype, T.DecimalType):
             fill = F.lit(str(m)).cast(dtype)
-        elif math.isnan(m) or math.isinf(m):
+        elif math.isnan(float(m)) or math.isinf(float(m)):
             continue
         else:
-            fill = F.lit(int(m)).cast(dtype)
+            fill = F.lit(int(m)).cast(dtype)  # int() truncates toward zero, exactly for decimals
         updates[c] = F.coalesce(F.col(c), fill)
     return df.withColumns(updates) if updates else df
 

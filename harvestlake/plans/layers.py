@@ -7,6 +7,7 @@ to ``<root>/<layer>/parquet`` and ``<root>/<layer>/csv``.
 
 from __future__ import annotations
 
+import decimal
 import json
 import uuid
 from collections.abc import Sequence
@@ -17,7 +18,6 @@ from pyspark.sql import types as T
 
 from harvestlake.functions.numeric import is_finite_double
 from harvestlake.operators import cleaning, columns, features
-from harvestlake.operators.profiling import null_count_exprs
 from harvestlake.schema import (
     GOLD_COLUMNS, MEASURES, PARTITION_COLUMNS, REQUIRED_COLUMNS, WEATHER_VOCABULARY, YIELD, partitioned_schema,
 )
@@ -30,15 +30,24 @@ def layer_paths(root: str, layer: str) -> tuple[str, str]:
 
 # ---------------------------------------------------------------- silver rules
 
-def silver_steps(means: dict | None) -> list:
+def _regional_step(regional: DataFrame | None):
+    """Add Avg_Rainfall and Rainfall_Deviation: from a precomputed per-region table when given."""
+    def step(d: DataFrame) -> DataFrame:
+        if regional is None:
+            return features.with_group_deviation(d, "Rainfall_cm", ["Region"], "Rainfall_Deviation", "Avg_Rainfall")
+        joined = features.attach_group_values(d, regional, ["Region"])
+        return features.with_deviation(joined, "Rainfall_cm", "Avg_Rainfall", "Rainfall_Deviation")
+    return step
+
+
+def silver_steps(regional: DataFrame | None = None) -> list:
     """The silver feature steps, each guarded by the columns it needs."""
     return [
         (["Rainfall_mm"], lambda d: cleaning.convert_unit(d, "Rainfall_mm", "Rainfall_cm", 10.0)),
         (["Temperature_Celsius"], lambda d: columns.rename_columns(
             cleaning.round_columns(d, ["Temperature_Celsius"]), {"Temperature_Celsius": "Temperature_C"})),
         ([], lambda d: cleaning.flags_to_int(d, ["Fertilizer_Used", "Irrigation_Used"])),
-        (["Rainfall_cm", "Region"], lambda d: features.with_group_deviation(
-            d, "Rainfall_cm", ["Region"], "Rainfall_Deviation", "Avg_Rainfall")),
+        (["Rainfall_cm", "Region"], _regional_step(regional)),
         (["N", "P", "K"], lambda d: features.with_ratios(
             features.with_row_mean(d, ["N", "P", "K"], "Soil_Fertility_Index"), [("N", "P"), ("P", "K"), ("N", "K")])),
         (["Fertilizer_Used", "Irrigation_Used"], lambda d: features.with_flag_sum(
@@ -48,7 +57,8 @@ def silver_steps(means: dict | None) -> list:
     ]
 
 
-def to_silver(df: DataFrame, means: dict | None = None, measures: Sequence[str] = MEASURES) -> DataFrame:
+def to_silver(df: DataFrame, means: dict | None = None, measures: Sequence[str] = MEASURES,
+              regional: DataFrame | None = None) -> DataFrame:
     """Clean a bronze table and add the engineered features.
 
     Imputation comes first (measures only, identifiers untouched), then, on the
@@ -57,10 +67,13 @@ def to_silver(df: DataFrame, means: dict | None = None, measures: Sequence[str]
     recomputed fertility index, nutrient ratios, support level, weather
     indicators and the climate stress index. A feature whose inputs are
     absent is skipped, and so is everything derived from it.
+
+    ``means`` are precomputed fill values; ``regional`` a precomputed table of
+    (Region, Avg_Rainfall) over the imputed values (see ``silver_statistics``).
     """
     present = [m for m in measures if m in df.columns]
     df = cleaning.impute_mean(df, present, means=means)
-    return columns.derive_available(df, silver_steps(means))
+    return columns.derive_available(df, silver_steps(regional))
 
 
 def to_gold(silver: DataFrame) -> DataFrame:
@@ -68,14 +81,64 @@ def to_gold(silver: DataFrame) -> DataFrame:
     return columns.select_available(silver, GOLD_COLUMNS)
 
 
-def profile_and_means(df: DataFrame, measures: Sequence[str] = MEASURES) -> tuple[dict, dict]:
-    """NULL counts of every column and means of the measures, from one aggregate pass."""
+def silver_statistics(df: DataFrame, measures: Sequence[str] = MEASURES, region: str = "Region",
+                      rainfall: str = "Rainfall_mm") -> tuple[dict, dict, DataFrame | None]:
+    """Everything silver needs from bronze, in one grouped pass by region.
+
+    Per region: NULL counts of every column, sums and counts of every
+    measure (integers summed as exact decimals), and the sum and count of the
+    rounded rainfall in cm. The small per-region table is checkpointed to
+    the shared checkpoint folder; from it come the whole-table NULL counts
+    and fill means (one row to the driver) and the per-region mean rainfall
+    of the imputed values:
+    (sum of stored cm + NULL count * cm of the fill mean) / rows with rainfall.
+    Returns (nulls, means, regional table or None when there is no region or
+    rainfall column).
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
     present = [m for m in measures if m in df.columns]
-    row = df.agg(*null_count_exprs(df, "nulls__"),
-                 *[F.avg(F.col(m)).cast("double").alias("mean__" + m) for m in present]).first()
-    nulls = {c: row["nulls__" + c] for c in df.columns}
-    means = {m: row["mean__" + m] for m in present}
-    return nulls, means
+    aggs = [F.count_if(F.col(c).isNull()).alias("nulls__" + c) for c in df.columns]
+    for m in present:
+        exact = isinstance(types[m], (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+        value = F.col(m).cast("decimal(38,0)") if exact else F.col(m).cast("double")
+        aggs += [F.sum(value).alias("sum__" + m), F.count(F.col(m)).alias("n__" + m)]
+    with_regions = region in df.columns and rainfall in df.columns
+    if with_regions:
+        cm = F.round(F.round(F.col(rainfall), 2) / F.lit(10.0), 2)
+        aggs += [F.sum(cm).alias("__cm_sum")]
+        stats = df.groupBy(region).agg(*aggs).checkpoint(eager=True)
+    else:
+        stats = df.agg(*aggs)
+    total = stats.agg(*[F.sum("nulls__" + c).alias("nulls__" + c) for c in df.columns],
+                      *[F.sum("sum__" + m).alias("sum__" + m) for m in present],
+                      *[F.sum("n__" + m).alias("n__" + m) for m in present]).first()
+    nulls = {c: int(total["nulls__" + c] or 0) for c in df.columns}
+    means = {}
+    for m in present:
+        n = total["n__" + m] or 0
+        s = total["sum__" + m]
+        if n == 0 or s is None:
+            means[m] = None
+        elif isinstance(s, decimal.Decimal):
+            with decimal.localcontext(decimal.Context(prec=60)):
+                means[m] = s / decimal.Decimal(n)
+        else:
+            means[m] = s / n
+    if not with_regions:
+        return nulls, means, None
+    m = means.get(rainfall)
+    m = None if m is None else float(m)
+    n_known = F.col("n__" + rainfall)
+    n_missing = F.col("nulls__" + rainfall)
+    if m is None:
+        mean_cm = F.try_divide(F.col("__cm_sum"), n_known.cast("double"))
+    else:
+        fill_cm = F.round(F.round(F.lit(m), 2) / F.lit(10.0), 2)
+        filled = F.when(n_missing > 0, n_missing.cast("double") * fill_cm).otherwise(F.lit(0.0))
+        known_sum = F.when(n_known > 0, F.col("__cm_sum")).otherwise(F.lit(0.0))
+        mean_cm = F.try_divide(known_sum + filled, (n_known + n_missing).cast("double"))
+    regional = stats.select(region, F.round(mean_cm, 2).alias("Avg_Rainfall"))
+    return nulls, means, regional
 
 
 # ---------------------------------------------------------------- layer builds
@@ -100,18 +163,21 @@ def build_bronze(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
 def build_silver(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame:
     """Bronze -> silver, partitioned by Crop then Region, plus a CSV copy.
 
-    One aggregate pass gives the NULL profile (kept in ``<root>/silver/profile``)
-    and every fill mean; the write pass computes the regional means as a
-    partial aggregate joined back, rebalances by the partition columns and
-    writes. The layer is read back with its known schema.
+    One grouped pass over bronze gives the NULL profile (kept in
+    ``<root>/silver/profile``), every fill mean and the regional mean
+    rainfall of the imputed values; the write pass then scans bronze once,
+    joins the small regional table (broadcast when small), rebalances by the
+    partition columns and writes. The layer is read back with its known
+    schema.
     """
     columns.require_columns(bronze, PARTITION_COLUMNS)
-    nulls, means = profile_and_means(bronze)
-    silver = to_silver(bronze, means)
+    nulls, means, regional = silver_statistics(bronze)
+    silver = to_silver(bronze, means, regional=regional)
     known = partitioned_schema(silver.schema)
     silver_pq, silver_csv = layer_paths(root, "silver")
     storage.write_layer(silver, silver_pq, partition_by=PARTITION_COLUMNS)
-    profile = spark.createDataFrame([(c, int(nulls[c]), means.get(c)) for c in bronze.columns],
+    profile = spark.createDataFrame([(c, int(nulls[c]), None if means.get(c) is None else float(means[c]))
+                                     for c in bronze.columns],
                                     "column_name string, null_count bigint, fill_mean double")
     storage.write_layer(profile, f"{root}/silver/profile", files=1)
     storage.export_csv_copy(spark, silver_pq, silver_csv, known)
