@@ -16,14 +16,23 @@ def group_mean_table(df: DataFrame, value: str, by: Sequence[str], out: str) ->
     return df.groupBy(*by).agg(r2(F.avg(F.col(value))).alias(out))
 
 
-def attach_group_values(df: DataFrame, table: DataFrame, by: Sequence[str]) -> DataFrame:
+# Largest per-group table broadcast on a measured row count; larger tables are
+# sort-merge joined, with adaptive execution splitting skewed keys.
+BROADCAST_MAX_GROUPS = 200_000
+
+
+def attach_group_values(df: DataFrame, table: DataFrame, by: Sequence[str], table_rows: int | None = None) -> DataFrame:
     """Left-join a per-group table back onto the rows, matching NULL keys to the NULL group.
 
     The join is null-safe so rows with a NULL key keep their group. The table
-    holds one row per group, so the join never multiplies rows. Adaptive
-    execution broadcasts it when its measured size is small and otherwise plans
-    a sort-merge join that splits skewed keys.
+    holds one row per group, so the join never multiplies rows. When the
+    table's row count is known (``table_rows``, e.g. of a checkpointed table)
+    and at most ``BROADCAST_MAX_GROUPS``, it is broadcast; otherwise adaptive
+    execution measures the aggregate at run time, broadcasts it when small and
+    else plans a sort-merge join that splits skewed keys.
     """
+    if table_rows is not None and table_rows <= BROADCAST_MAX_GROUPS:
+        table = F.broadcast(table)
     renamed = table.select(*[F.col(k).alias(f"__key{i}") for i, k in enumerate(by)],
                            *[c for c in table.columns if c not in by])
     cond = None

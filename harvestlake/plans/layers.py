@@ -30,24 +30,24 @@ def layer_paths(root: str, layer: str) -> tuple[str, str]:
 
 # ---------------------------------------------------------------- silver rules
 
-def _regional_step(regional: DataFrame | None):
+def _regional_step(regional: DataFrame | None, regional_rows: int | None = None):
     """Add Avg_Rainfall and Rainfall_Deviation: from a precomputed per-region table when given."""
     def step(d: DataFrame) -> DataFrame:
         if regional is None:
             return features.with_group_deviation(d, "Rainfall_cm", ["Region"], "Rainfall_Deviation", "Avg_Rainfall")
-        joined = features.attach_group_values(d, regional, ["Region"])
+        joined = features.attach_group_values(d, regional, ["Region"], regional_rows)
         return features.with_deviation(joined, "Rainfall_cm", "Avg_Rainfall", "Rainfall_Deviation")
     return step
 
 
-def silver_steps(regional: DataFrame | None = None) -> list:
+def silver_steps(regional: DataFrame | None = None, regional_rows: int | None = None) -> list:
     """The silver feature steps, each guarded by the columns it needs."""
     return [
         (["Rainfall_mm"], lambda d: cleaning.convert_unit(d, "Rainfall_mm", "Rainfall_cm", 10.0)),
         (["Temperature_Celsius"], lambda d: columns.rename_columns(
             cleaning.round_columns(d, ["Temperature_Celsius"]), {"Temperature_Celsius": "Temperature_C"})),
         ([], lambda d: cleaning.flags_to_int(d, ["Fertilizer_Used", "Irrigation_Used"])),
-        (["Rainfall_cm", "Region"], _regional_step(regional)),
+        (["Rainfall_cm", "Region"], _regional_step(regional, regional_rows)),
         (["N", "P", "K"], lambda d: features.with_ratios(
             features.with_row_mean(d, ["N", "P", "K"], "Soil_Fertility_Index"), [("N", "P"), ("P", "K"), ("N", "K")])),
         (["Fertilizer_Used", "Irrigation_Used"], lambda d: features.with_flag_sum(
@@ -58,7 +58,7 @@ def silver_steps(regional: DataFrame | None = None) -> list:
 
 
 def to_silver(df: DataFrame, means: dict | None = None, measures: Sequence[str] = MEASURES,
-              regional: DataFrame | None = None) -> DataFrame:
+              regional: DataFrame | None = None, regional_rows: int | None = None) -> DataFrame:
     """Clean a bronze table and add the engineered features.
 
     Imputation comes first (measures only, identifiers untouched), then, on the
@@ -73,7 +73,7 @@ def to_silver(df: DataFrame, means: dict | None = None, measures: Sequence[str]
     """
     present = [m for m in measures if m in df.columns]
     df = cleaning.impute_mean(df, present, means=means)
-    return columns.derive_available(df, silver_steps(regional))
+    return columns.derive_available(df, silver_steps(regional, regional_rows))
 
 
 def to_gold(silver: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def to_gold(silver: DataFrame) -> DataFrame:
 
 
 def silver_statistics(df: DataFrame, measures: Sequence[str] = MEASURES, region: str = "Region",
-                      rainfall: str = "Rainfall_mm") -> tuple[dict, dict, DataFrame | None]:
+                      rainfall: str = "Rainfall_mm") -> tuple[dict, dict, DataFrame | None, int]:
     """Everything silver needs from bronze, in one grouped pass by region.
 
     Per region: NULL counts of every column, sums and counts of every
@@ -93,7 +93,7 @@ def silver_statistics(df: DataFrame, measures: Sequence[str] = MEASURES, region:
     of the imputed values:
     (sum of stored cm + NULL count * cm of the fill mean) / rows with rainfall.
     Returns (nulls, means, regional table or None when there is no region or
-    rainfall column).
+    rainfall column, number of regions).
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     present = [m for m in measures if m in df.columns]
@@ -109,7 +109,8 @@ def silver_statistics(df: DataFrame, measures: Sequence[str] = MEASURES, region:
         stats = df.groupBy(region).agg(*aggs).checkpoint(eager=True)
     else:
         stats = df.agg(*aggs)
-    total = stats.agg(*[F.sum("nulls__" + c).alias("nulls__" + c) for c in df.columns],
+    total = stats.agg(F.count(F.lit(1)).alias("__groups"),
+                      *[F.sum("nulls__" + c).alias("nulls__" + c) for c in df.columns],
                       *[F.sum("sum__" + m).alias("sum__" + m) for m in present],
                       *[F.sum("n__" + m).alias("n__" + m) for m in present]).first()
     nulls = {c: int(total["nulls__" + c] or 0) for c in df.columns}
@@ -125,7 +126,7 @@ def silver_statistics(df: DataFrame, measures: Sequence[str] = MEASURES, region:
         else:
             means[m] = s / n
     if not with_regions:
-        return nulls, means, None
+        return nulls, means, None, 0
     m = means.get(rainfall)
     m = None if m is None else float(m)
     n_known = F.col("n__" + rainfall)
@@ -138,7 +139,7 @@ def silver_statistics(df: DataFrame, measures: Sequence[str] = MEASURES, region:
         known_sum = F.when(n_known > 0, F.col("__cm_sum")).otherwise(F.lit(0.0))
         mean_cm = F.try_divide(known_sum + filled, (n_known + n_missing).cast("double"))
     regional = stats.select(region, F.round(mean_cm, 2).alias("Avg_Rainfall"))
-    return nulls, means, regional
+    return nulls, means, regional, int(total["__groups"])
 
 
 # ---------------------------------------------------------------- layer builds
@@ -171,8 +172,8 @@ def build_silver(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame
     schema.
     """
     columns.require_columns(bronze, PARTITION_COLUMNS)
-    nulls, means, regional = silver_statistics(bronze)
-    silver = to_silver(bronze, means, regional=regional)
+    nulls, means, regional, regions = silver_statistics(bronze)
+    silver = to_silver(bronze, means, regional=regional, regional_rows=regions)
     known = partitioned_schema(silver.schema)
     silver_pq, silver_csv = layer_paths(root, "silver")
     storage.write_layer(silver, silver_pq, partition_by=PARTITION_COLUMNS)
