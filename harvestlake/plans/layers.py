@@ -161,6 +161,30 @@ def build_bronze(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     return storage.read_layer(spark, bronze_pq, schema)
 
 
+def build_bronze_from_csv(spark: SparkSession, source: str, root: str, schema: T.StructType | None = None,
+                          **options) -> DataFrame:
+    """A header CSV file (or folder) -> bronze Parquet plus a CSV copy.
+
+    Types are inferred unless ``schema`` is given (then the header must match
+    it by name). The required columns are checked on the schema before
+    anything is written; a missing path raises ``FileNotFoundError``.
+    """
+    raw = storage.read_csv(spark, source, schema, **options)
+    columns.require_columns(raw, REQUIRED_COLUMNS)
+    bronze_pq, bronze_csv = layer_paths(root, "bronze")
+    storage.write_layer(raw, bronze_pq)
+    storage.export_csv_copy(spark, bronze_pq, bronze_csv, raw.schema)
+    return storage.read_layer(spark, bronze_pq, raw.schema)
+
+
+def run_pipeline(spark: SparkSession, source: str, root: str, schema: T.StructType | None = None,
+                 **options) -> DataFrame:
+    """CSV file -> bronze -> silver -> gold under ``root``, in one session; returns gold."""
+    bronze = build_bronze_from_csv(spark, source, root, schema, **options)
+    silver = build_silver(spark, bronze, root)
+    return build_gold(spark, silver, root)
+
+
 def build_silver(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame:
     """Bronze -> silver, partitioned by Crop then Region, plus a CSV copy.
 
