@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import decimal
 import json
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -258,24 +259,34 @@ def _layer_done(spark: SparkSession, run_dir: str, layer: str) -> bool:
 
 
 def _mark_done(spark: SparkSession, run_dir: str, layer: str, rows: int) -> None:
-    storage.write_text_file(spark, f"{run_dir}/{layer}/_DONE", json.dumps({"rows": rows}))
+    storage.create_text_file(spark, f"{run_dir}/{layer}/_DONE", json.dumps({"rows": rows}))
+
+
+def _run_ids(spark: SparkSession, folder: str) -> list[str]:
+    return storage.list_files(spark, folder)
 
 
 def medallion_refresh(spark: SparkSession, lines: DataFrame, root: str) -> tuple[DataFrame, dict]:
     """Landing lines -> bronze -> silver -> gold, restartable after a stop.
 
-    Each run writes its three layers under ``<root>/runs/<run id>``. A layer
-    counts as finished only once its ``_DONE`` marker exists, written after
-    its Parquet and CSV. ``<root>/_inprogress`` names the unfinished run, so a
-    restart resumes it and redoes only the layers without a marker. When gold
-    is done, ``<root>/_current`` is switched to the run, so readers always see
-    three layers of one run, never a mix. Returns the gold rows and the row
-    counts per layer, which must be equal.
+    Each run writes its three layers under ``<root>/runs/<run id>``; run ids
+    sort by start time. Markers are only ever created, never rewritten: a
+    run is announced by ``<root>/_started/<run id>``, a layer counts as
+    finished once ``<layer>/_DONE`` exists (written after its Parquet and
+    CSV), and the run is published by ``<root>/_published/<run id>`` after
+    gold. A restart resumes the latest started, unpublished run and redoes
+    only the layers without a marker. Readers take the latest published run
+    (``current_layer``), so they always see three layers of one run, never a
+    mix. Returns the gold rows and the row counts per layer, which must be
+    equal.
     """
-    pending = storage.read_text_file(spark, f"{root}/_inprogress")
-    run_id = pending.strip() if pending else uuid.uuid4().hex[:16]
-    if not pending:
-        storage.write_text_file(spark, f"{root}/_inprogress", run_id)
+    published = set(_run_ids(spark, f"{root}/_published"))
+    pending = [r for r in _run_ids(spark, f"{root}/_started") if r not in published]
+    if pending:
+        run_id = pending[-1]
+    else:
+        run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        storage.create_text_file(spark, f"{root}/_started/{run_id}")
     run_dir = f"{root}/runs/{run_id}"
 
     if not _layer_done(spark, run_dir, "bronze"):
@@ -298,14 +309,19 @@ def medallion_refresh(spark: SparkSession, lines: DataFrame, root: str) -> tuple
               for layer in ("bronze", "silver", "gold")}
     if len(set(counts.values())) != 1:
         raise RuntimeError(f"layer row counts differ: {counts}")
-    storage.write_text_file(spark, f"{root}/_current", run_id)
-    storage.write_text_file(spark, f"{root}/_inprogress", "")
+    storage.create_text_file(spark, f"{root}/_published/{run_id}")
     return gold, counts
 
 
+def published_run(spark: SparkSession, root: str) -> str | None:
+    """The latest published run id under ``root``, if any."""
+    runs = _run_ids(spark, f"{root}/_published")
+    return runs[-1] if runs else None
+
+
 def current_layer(spark: SparkSession, root: str, layer: str, schema: T.StructType | None = None) -> DataFrame:
     """The published version of a layer written by ``medallion_refresh``."""
-    run_id = (storage.read_text_file(spark, f"{root}/_current") or "").strip()
+    run_id = published_run(spark, root)
     if not run_id:
         raise FileNotFoundError(f"no published run under {root}")
     return storage.read_layer(spark, layer_paths(f"{root}/runs/{run_id}", layer)[0], schema)

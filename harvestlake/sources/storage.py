@@ -53,18 +53,22 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return sorted(names)
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file (a marker or pointer) atomically where the store allows."""
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the sub-folders directly in ``folder``, sorted."""
+    p, fs = _jvm_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
+def create_text_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small marker file; an existing file is an error, never overwritten."""
     p, fs = _jvm_path(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:

@@ -125,16 +125,19 @@ def test_medallion_refresh_resumes_unfinished_layers(spark, scratch):
     root = os.path.join(scratch, "lake")
     gold, counts = layers.medallion_refresh(spark, lines, root)
     assert len(set(counts.values())) == 1 and gold.count() == counts["gold"]
-    first_run = open(os.path.join(root, "_current")).read().strip()
-    # A stop after bronze: a new run is in progress with only its bronze finished.
-    storage.write_text_file(spark, os.path.join(root, "_inprogress"), "resumed")
-    run_dir = os.path.join(root, "runs", "resumed")
+    first_run = layers.published_run(spark, root)
+    # A stop after bronze: a newer run was started and only its bronze finished.
+    resumed = "99999999999999999999-resumed"
+    storage.create_text_file(spark, os.path.join(root, "_started", resumed))
+    run_dir = os.path.join(root, "runs", resumed)
     layers.build_bronze(spark, lines, run_dir)
-    storage.write_text_file(spark, os.path.join(run_dir, "bronze", "_DONE"), '{"rows": %d}' % counts["bronze"])
+    storage.create_text_file(spark, os.path.join(run_dir, "bronze", "_DONE"), '{"rows": %d}' % counts["bronze"])
     bronze_files = sorted(os.listdir(os.path.join(run_dir, "bronze", "parquet")))
-    assert open(os.path.join(root, "_current")).read().strip() == first_run
+    assert layers.published_run(spark, root) == first_run
     gold2, counts2 = layers.medallion_refresh(spark, lines, root)
     assert sorted(os.listdir(os.path.join(run_dir, "bronze", "parquet"))) == bronze_files
-    assert open(os.path.join(root, "_current")).read().strip() == "resumed"
+    assert layers.published_run(spark, root) == resumed
     assert counts2 == counts
     assert gold2.exceptAll(gold).count() == 0 and gold.exceptAll(gold2).count() == 0
+    current = layers.current_layer(spark, root, "gold")
+    assert current.count() == counts["gold"]
