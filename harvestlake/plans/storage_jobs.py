@@ -4,7 +4,6 @@ shared checkpoint folder and reads the written layer back."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from harvestlake.plans import sqltext as _q
 from harvestlake.plans.tables import landing_lines, observations

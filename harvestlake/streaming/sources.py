@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +41,3 @@ def committed_batches(spark: SparkSession, folder: str, schema: T.StructType,
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).parquet(folder)
     return df.where(F.col("batch_id") < before) if before is not None else df
-
-
-BatchFn = Callable[[DataFrame, int], None]
