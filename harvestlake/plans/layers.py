@@ -145,7 +145,7 @@ def silver_statistics(df: DataFrame, measures: Sequence[str] = MEASURES, region:
 
 # ---------------------------------------------------------------- layer builds
 
-def build_bronze(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+def build_bronze(spark: SparkSession, lines: DataFrame, root: str, report: dict | None = None) -> DataFrame:
     """Landing lines -> typed bronze rows of accepted files, as Parquet plus a CSV copy.
 
     Files whose header lacks a required column are checked from the headers
@@ -159,9 +159,16 @@ def build_bronze(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     storage.write_layer(rows, bronze_pq)
     schema = rows.schema
     storage.export_csv_copy(spark, bronze_pq, bronze_csv, schema)
+    _record(spark, report, "bronze", bronze_pq)
     return storage.read_layer(spark, bronze_pq, schema)
 
 
+def _record(spark: SparkSession, report: dict | None, layer: str, parquet_path: str) -> None:
+    """Keep a written layer's row count (from Parquet footers) in ``report``."""
+    if report is not None:
+        report[layer] = storage.parquet_rows(spark, parquet_path)
+
+
 def build_bronze_from_csv(spark: SparkSession, source: str, root: str, schema: T.StructType | None = None,
                           **options) -> DataFrame:
     """A header CSV file (or folder) -> bronze Parquet plus a CSV copy.
@@ -186,7 +193,7 @@ def run_pipeline(spark: SparkSession, source: str, root: str, schema: T.StructTy
     return build_gold(spark, silver, root)
 
 
-def build_silver(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame:
+def build_silver(spark: SparkSession, bronze: DataFrame, root: str, report: dict | None = None) -> DataFrame:
     """Bronze -> silver, partitioned by Crop then Region, plus a CSV copy.
 
     One grouped pass over bronze gives the NULL profile (kept in
@@ -207,15 +214,18 @@ def build_silver(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame
                                     "column_name string, null_count bigint, fill_mean double")
     storage.write_layer(profile, f"{root}/silver/profile", files=1)
     storage.export_csv_copy(spark, silver_pq, silver_csv, known)
+    _record(spark, report, "silver", silver_pq)
     return storage.read_layer(spark, silver_pq, known)
 
 
-def build_gold(spark: SparkSession, silver: DataFrame, root: str, files: int | None = None) -> DataFrame:
+def build_gold(spark: SparkSession, silver: DataFrame, root: str, files: int | None = None,
+               report: dict | None = None) -> DataFrame:
     """Silver -> gold projection as Parquet plus a CSV copy; nothing is recomputed."""
     gold = to_gold(silver)
     gold_pq, gold_csv = layer_paths(root, "gold")
     storage.write_layer(gold, gold_pq, files=files)
     storage.export_csv_copy(spark, gold_pq, gold_csv, gold.schema, files=files)
+    _record(spark, report, "gold", gold_pq)
     return storage.read_layer(spark, gold_pq, gold.schema)
 
 
@@ -273,7 +283,7 @@ def medallion_refresh(spark: SparkSession, lines: DataFrame, root: str) -> tuple
     sort by start time. Markers are only ever created, never rewritten: a
     run is announced by ``<root>/_started/<run id>``, a layer counts as
     finished once ``<layer>/_DONE`` exists (written after its Parquet and
-    CSV), and the run is published by ``<root>/_published/<run id>`` after
+    CSV, with the row count from the Parquet footers), and the run is published by ``<root>/_published/<run id>`` after
     gold. A restart resumes the latest started, unpublished run and redoes
     only the layers without a marker. Readers take the latest published run
     (``current_layer``), so they always see three layers of one run, never a
@@ -289,20 +299,21 @@ def medallion_refresh(spark: SparkSession, lines: DataFrame, root: str) -> tuple
         storage.create_text_file(spark, f"{root}/_started/{run_id}")
     run_dir = f"{root}/runs/{run_id}"
 
+    report: dict = {}
     if not _layer_done(spark, run_dir, "bronze"):
-        bronze = build_bronze(spark, lines, run_dir)
-        _mark_done(spark, run_dir, "bronze", bronze.count())
+        build_bronze(spark, lines, run_dir, report)
+        _mark_done(spark, run_dir, "bronze", report["bronze"])
     bronze = storage.read_layer(spark, layer_paths(run_dir, "bronze")[0])
 
     silver_known = partitioned_schema(to_silver(bronze, {m: 0.0 for m in MEASURES}).schema)
     if not _layer_done(spark, run_dir, "silver"):
-        silver = build_silver(spark, bronze, run_dir)
-        _mark_done(spark, run_dir, "silver", silver.count())
+        build_silver(spark, bronze, run_dir, report)
+        _mark_done(spark, run_dir, "silver", report["silver"])
     silver = storage.read_layer(spark, layer_paths(run_dir, "silver")[0], silver_known)
 
     if not _layer_done(spark, run_dir, "gold"):
-        gold = build_gold(spark, silver, run_dir)
-        _mark_done(spark, run_dir, "gold", gold.count())
+        build_gold(spark, silver, run_dir, report=report)
+        _mark_done(spark, run_dir, "gold", report["gold"])
     gold = storage.read_layer(spark, layer_paths(run_dir, "gold")[0])
 
     counts = {layer: json.loads(storage.read_text_file(spark, f"{run_dir}/{layer}/_DONE"))["rows"]

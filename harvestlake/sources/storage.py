@@ -174,3 +174,8 @@ def export_csv_copy(spark: SparkSession, parquet_path: str, csv_path: str, schem
     the layer's columns in order and the original plan is not recomputed.
     """
     write_layer(read_layer(spark, parquet_path, schema).select(*schema.fieldNames()), csv_path, "csv", files=files)
+
+
+def parquet_rows(spark: SparkSession, path: str) -> int:
+    """Row count of a written Parquet layer, answered from file footers without reading data pages."""
+    return spark.read.parquet(path).count()

@@ -30,3 +30,8 @@ def bronze_stream(spark: SparkSession, lines: DataFrame, bronze: str, rejected:
 
     run_to_completion(lines.writeStream.foreachBatch(process), checkpoint)
     return committed_batches(spark, bronze, BRONZE_SCHEMA).drop("batch_id")
+
+
+def rejected_stream_files(spark: SparkSession, rejected: str) -> DataFrame:
+    """The landing files rejected so far by ``bronze_stream``, with their missing columns."""
+    return committed_batches(spark, rejected, REJECTED_SCHEMA).drop("batch_id")
