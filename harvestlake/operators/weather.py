@@ -111,3 +111,79 @@ def station_gaps(readings: DataFrame, min_gap_hours: float = 72.0, bucket_days:
     return (gaps.withColumn("gap_hours", hours)
             .where(F.col("gap_hours") > F.lit(float(min_gap_hours)))
             .select("station_code", "gap_start", "gap_end", "gap_hours"))
+
+
+def trailing_weather(obs: DataFrame, readings: DataFrame, days: int = 7, obs_region: str = "Region",
+                     obs_time: str = "recorded_at") -> DataFrame:
+    """Per observation: its region's readings in the ``days`` days up to its time, summed.
+
+    The range [t - days, t] (both ends inclusive) is split by UTC day D of t:
+    the whole days D-days+1 .. D-1 come from a per-(region, day) total table
+    (each observation joins at most days-1 of its rows); day D contributes the
+    running total up to t, and day D-days the day's total minus the running
+    total before t - days. Running totals come from one window partitioned by
+    (region, day) in which each observation is a probe row, so readings and
+    observations are never paired. Output: obs_id, the observation time and
+    region, n_readings, rain_mm (sum of known rainfall, NULL if none) and
+    mean_temp_c (mean of known temperatures, NULL if none); observations
+    without a region or time get 0 and NULLs.
+    """
+    day_micros = DAY_MICROS
+    span = days * day_micros
+    parts = ["__n", "__rain", "__rain_n", "__temp", "__temp_n"]
+    rd = readings.where(F.col("region").isNotNull()).select(
+        F.col("region").alias("__region"), F.col("read_at").alias("__ts_time"),
+        F.unix_micros("read_at").alias("__ts"),
+        F.lit(1).cast("bigint").alias("__n"),
+        F.coalesce(F.col("rainfall_mm"), F.lit(0.0)).alias("__rain"),
+        F.col("rainfall_mm").isNotNull().cast("bigint").alias("__rain_n"),
+        F.coalesce(F.col("temperature_c"), F.lit(0.0)).alias("__temp"),
+        F.col("temperature_c").isNotNull().cast("bigint").alias("__temp_n"),
+    ).withColumn("__day", F.floor(F.col("__ts") / F.lit(day_micros)).cast("bigint"))
+    daily = rd.groupBy("__region", "__day").agg(*[F.sum(p).alias(p) for p in parts])
+
+    keyed = obs.where(F.col(obs_region).isNotNull() & F.col(obs_time).isNotNull()).select(
+        "obs_id", F.col(obs_region).alias("__region"), F.unix_micros(obs_time).alias("__t"))
+    keyed = keyed.withColumn("__d", F.floor(F.col("__t") / F.lit(day_micros)).cast("bigint"))
+
+    # Whole days strictly between the two ends.
+    pieces = []
+    if days > 1:
+        offsets = F.transform(F.sequence(F.lit(1), F.lit(days - 1)), lambda k: F.col("__d") - k)
+        whole = (keyed.select("obs_id", "__region", F.explode(offsets).alias("__day"))
+                 .join(daily, ["__region", "__day"], "inner").select("obs_id", *parts))
+        pieces.append(whole)
+
+    # Probes: 'end' at t after equal readings (inclusive); 'start' at t - span before them (exclusive).
+    zero = [F.lit(0).cast("bigint").alias("__n"), F.lit(0.0).alias("__rain"), F.lit(0).cast("bigint").alias("__rain_n"),
+            F.lit(0.0).alias("__temp"), F.lit(0).cast("bigint").alias("__temp_n")]
+    events = (rd.select("__region", "__day", "__ts", F.lit(0).alias("__kind"), F.lit(None).cast("bigint").alias("obs_id"),
+                        *parts)
+              .unionByName(keyed.select("__region", F.col("__d").alias("__day"), F.col("__t").alias("__ts"),
+                                        F.lit(1).alias("__kind"), "obs_id", *zero))
+              .unionByName(keyed.select("__region", (F.col("__d") - days).alias("__day"),
+                                        (F.col("__t") - span).alias("__ts"), F.lit(-1).alias("__kind"), "obs_id",
+                                        *zero)))
+    w = (Window.partitionBy("__region", "__day").orderBy("__ts", "__kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = events.select("obs_id", "__region", "__day", "__kind", *[F.sum(p).over(w).alias(p) for p in parts])
+    probes = running.where(F.col("__kind") != 0)
+    end_part = probes.where(F.col("__kind") == 1).select("obs_id", *parts)
+    start = probes.where(F.col("__kind") == -1)
+    day_total = daily.select("__region", "__day", *[F.col(p).alias(p + "_day") for p in parts])
+    start_part = (start.join(day_total, ["__region", "__day"], "left")
+                  .select("obs_id", *[(F.coalesce(F.col(p + "_day"), F.lit(0)) - F.col(p)).alias(p) for p in parts]))
+    pieces += [end_part, start_part]
+
+    combined = pieces[0]
+    for piece in pieces[1:]:
+        combined = combined.unionByName(piece)
+    totals = combined.groupBy("obs_id").agg(*[F.sum(p).alias(p) for p in parts])
+    base = obs.select("obs_id", obs_time, obs_region)
+    joined = base.join(totals, "obs_id", "left")
+    return joined.select(
+        "obs_id", obs_time, obs_region,
+        F.coalesce(F.col("__n"), F.lit(0)).cast("bigint").alias("n_readings"),
+        F.when(F.col("__rain_n") > 0, F.col("__rain")).alias("rain_mm"),
+        F.when(F.col("__temp_n") > 0, F.col("__temp") / F.col("__temp_n")).alias("mean_temp_c"),
+    )

@@ -53,3 +53,22 @@ FROM (SELECT station_code, lag(read_at) OVER (PARTITION BY station_code ORDER BY
       FROM (SELECT DISTINCT station_code, read_at FROM {_q.FIRST_ARRIVALS_SQL}))
 WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 72 * 3600000000
 """
+
+
+def observation_weather_week(spark: SparkSession, root: str) -> DataFrame:
+    """Each observation with its region's reading count, rain total and mean temperature over the week before it."""
+    obs = versions.latest_versions(observations(spark, root)).select("obs_id", "recorded_at", "Region")
+    readings = weather.first_arrivals(weather_feed(spark, root))
+    return weather.trailing_weather(obs, readings, 7).withColumnsRenamed(
+        {"rain_mm": "rain_7d_mm", "mean_temp_c": "mean_temp_7d_c"})
+
+
+OBSERVATION_WEATHER_WEEK_SQL = f"""
+WITH o AS (SELECT obs_id, recorded_at, Region FROM {_q.LATEST_OBSERVATIONS_SQL}),
+     r AS (SELECT region, read_at, rainfall_mm, temperature_c FROM {_q.FIRST_ARRIVALS_SQL})
+SELECT o.obs_id, o.recorded_at, o.Region, count(r.read_at) AS n_readings, sum(r.rainfall_mm) AS rain_7d_mm,
+       avg(r.temperature_c) AS mean_temp_7d_c
+FROM o LEFT JOIN r ON r.region = o.Region
+  AND r.read_at BETWEEN o.recorded_at - INTERVAL 7 DAY AND o.recorded_at
+GROUP BY o.obs_id, o.recorded_at, o.Region
+"""
