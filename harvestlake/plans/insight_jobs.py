@@ -258,3 +258,33 @@ FEATURE_CORRELATIONS_SQL = " UNION ALL ".join(
     f"WHERE {_q.finite('x')} AND {_q.finite('y')}"
     for c in CORRELATED_FEATURES
 )
+
+
+def field_rainfall_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per field and year: mean rainfall deviation from the region beside mean yield, on latest versions.
+
+    Each observation's deviation is its rounded rainfall in cm minus its
+    region's mean rounded rainfall in cm (unrounded mean over the latest
+    versions, NULL region a group), so a field's yearly yield can be read
+    against how wet or dry its seasons were relative to its region. Rows
+    without a field or recording time are left out of the yearly figures.
+    """
+    latest = _latest(spark, root).select("field_id", "Region", "Rainfall_mm", YIELD, "recorded_at")
+    with_cm = latest.withColumn("Rainfall_cm", F.round(F.round("Rainfall_mm", 2) / F.lit(10.0), 2))
+    regional = with_cm.groupBy("Region").agg(F.avg("Rainfall_cm").alias("__region_cm"))
+    joined = features.attach_group_values(with_cm, regional, ["Region"])
+    kept = joined.where(F.col("field_id").isNotNull() & F.col("recorded_at").isNotNull())
+    return kept.groupBy("field_id", utc_year("recorded_at").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.col("Rainfall_cm") - F.col("__region_cm")).alias("mean_rainfall_deviation"),
+        F.avg(YIELD).alias("mean_yield"),
+    )
+
+
+FIELD_RAINFALL_TREND_SQL = f"""
+WITH cm AS (SELECT *, {_q.r2(_q.r2('Rainfall_mm') + ' / 10')} AS Rainfall_cm FROM {_q.LATEST_OBSERVATIONS_SQL}),
+     dev AS (SELECT *, Rainfall_cm - avg(Rainfall_cm) OVER (PARTITION BY Region) AS deviation FROM cm)
+SELECT field_id, CAST(year({_q.utc('recorded_at')}) AS INTEGER) AS year, count(*) AS n,
+       avg(deviation) AS mean_rainfall_deviation, avg(Yield_tons_per_hectare) AS mean_yield
+FROM dev WHERE field_id IS NOT NULL AND recorded_at IS NOT NULL GROUP BY 1, 2
+"""
