@@ -1,4 +1,4 @@
-"""The layers built straight from a CSV file, as the original scripts did."""
+"""The layers built straight from a header CSV file."""
 
 from __future__ import annotations
 
