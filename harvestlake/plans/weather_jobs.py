@@ -69,6 +69,6 @@ WITH o AS (SELECT obs_id, recorded_at, Region FROM {_q.LATEST_OBSERVATIONS_SQL})
 SELECT o.obs_id, o.recorded_at, o.Region, count(r.read_at) AS n_readings, sum(r.rainfall_mm) AS rain_7d_mm,
        avg(r.temperature_c) AS mean_temp_7d_c
 FROM o LEFT JOIN r ON r.region = o.Region
-  AND r.read_at BETWEEN o.recorded_at - INTERVAL 7 DAY AND o.recorded_at
+  AND r.read_at BETWEEN o.recorded_at - INTERVAL 168 HOUR AND o.recorded_at
 GROUP BY o.obs_id, o.recorded_at, o.Region
 """

@@ -56,8 +56,8 @@ def bronze_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 WEATHER_STREAM_DEDUP_SQL = f"SELECT * FROM {_q.FIRST_ARRIVALS_SQL}"
 
 WEATHER_HOURLY_STREAM_SQL = f"""
-SELECT region, time_bucket(INTERVAL 1 HOUR, read_at) AS window_start,
-       time_bucket(INTERVAL 1 HOUR, read_at) + INTERVAL 1 HOUR AS window_end,
+SELECT region, time_bucket(INTERVAL 1 HOUR, read_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
+       (time_bucket(INTERVAL 1 HOUR, read_at AT TIME ZONE 'UTC') + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS window_end,
        count(*) AS n, sum(rainfall_mm) AS total_rain_mm, avg(temperature_c) AS mean_temp_c
 FROM {_q.FIRST_ARRIVALS_SQL} WHERE arrived_at <= read_at + INTERVAL 2 HOUR GROUP BY 1, 2, 3
 """
