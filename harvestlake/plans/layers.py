@@ -103,7 +103,7 @@ def silver_statistics(df: DataFrame, measures: Sequence[str] = MEASURES, region:
         exact = isinstance(types[m], (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
         value = F.col(m).cast("decimal(38,0)") if exact else F.col(m).cast("double")
         aggs += [F.sum(value).alias("sum__" + m), F.count(F.col(m)).alias("n__" + m)]
-    with_regions = region in df.columns and rainfall in df.columns
+    with_regions = region in df.columns and rainfall in present
     if with_regions:
         cm = F.round(F.round(F.col(rainfall), 2) / F.lit(10.0), 2)
         aggs += [F.sum(cm).alias("__cm_sum")]

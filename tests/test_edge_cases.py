@@ -183,3 +183,27 @@ def test_results_do_not_depend_on_ansi_mode(spark):
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert [r.asDict() for r in results[0]] == [r.asDict() for r in results[1]] or \
         str(results[0]) == str(results[1])
+
+
+def test_silver_statistics_match_regional_means_of_imputed_values(spark):
+    from harvestlake.plans import layers
+
+    df = spark.createDataFrame([("a", 1.0, 1), ("a", None, None), (None, 3.0, 5), ("", None, 2)],
+                               "Region string, Rainfall_mm double, N int")
+    nulls, means, regional, regions = layers.silver_statistics(df)
+    assert nulls == {"Region": 1, "Rainfall_mm": 2, "N": 1} and regions == 3
+    assert means["Rainfall_mm"] == 2.0 and int(means["N"]) == 2
+    got = {r.Region: r.Avg_Rainfall for r in regional.collect()}
+    assert got == {"a": 0.15, None: 0.3, "": 0.2}
+    fast = layers.to_silver(df, means, regional=regional, regional_rows=regions)
+    plain = layers.to_silver(df)
+    assert sorted(fast.collect(), key=str) == sorted(plain.collect(), key=str)
+
+
+def test_silver_statistics_without_any_rainfall(spark):
+    from harvestlake.plans import layers
+
+    df = spark.createDataFrame([("a", None), ("b", None)], "Region string, Rainfall_mm double")
+    nulls, means, regional, _ = layers.silver_statistics(df)
+    assert means["Rainfall_mm"] is None
+    assert all(r.Avg_Rainfall is None for r in regional.collect())
