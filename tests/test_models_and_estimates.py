@@ -121,3 +121,25 @@ def test_sample_rate_per_crop_and_rows_come_from_input(spark, folder, obs):
     for crop, c in totals.items():
         s = sampled.get(crop, 0)
         assert abs(s - 0.1 * c) <= 3 * math.sqrt(0.09 * c) + 1
+
+
+def test_per_crop_models_match_least_squares(spark, folder):
+    frame = models.model_frame(versions.latest_versions(spark.read.parquet(
+        os.path.join(folder, "field_observations.parquet")))).toPandas()
+    features = models.FLAG_FEATURES + models.NUMERIC_FEATURES
+    got = {r.Crop: r for r in model_jobs.yield_model_by_crop(spark, folder).collect()}
+    assert set(got) == set(frame.Crop.unique())
+    for crop, group in frame.groupby("Crop"):
+        train, test = group[~group.is_test], group[group.is_test]
+        row = got[crop]
+        assert row.n_train == len(train) and row.n_test == len(test)
+        if len(test) == 0:
+            assert row.rmse_test is None
+            continue
+        x = np.column_stack([np.ones(len(train))] + [train[f].to_numpy(float) for f in features])
+        beta, *_ = np.linalg.lstsq(x, train[models.LABEL].to_numpy(), rcond=None)
+        xt = np.column_stack([np.ones(len(test))] + [test[f].to_numpy(float) for f in features])
+        rmse = float(np.sqrt(np.mean((xt @ beta - test[models.LABEL].to_numpy()) ** 2)))
+        if len(train) > len(features) + 1:
+            assert row.rmse_test <= 1.05 * rmse + 1e-9, crop
+        assert row.rmse_pooled is not None
