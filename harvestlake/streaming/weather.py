@@ -12,18 +12,28 @@ from harvestlake.streaming.sources import committed_batches, run_to_completion,
 
 KEY_SCHEMA = T.StructType([T.StructField("reading_id", T.LongType())])
 
+# Most batch keys broadcast to probe the seen history; larger batches are joined without a hint.
+PROBE_MAX_KEYS = 2_000_000
+
 
 def unseen_first_arrivals(spark: SparkSession, batch: DataFrame, batch_id: int, seen: str,
-                          key_schema: T.StructType = KEY_SCHEMA) -> DataFrame:
+                          key_schema: T.StructType = KEY_SCHEMA) -> tuple[DataFrame, DataFrame]:
     """The batch's earliest copy of each reading that no earlier batch has passed on.
 
     ``seen`` holds the keys passed on by earlier batches (one folder per
-    batch); the anti join reads only that key column. Keys from the batch's
-    own earlier attempt are ignored, so a replayed batch gives the same rows.
+    batch). The batch's keys, counted first, are broadcast into a semi join
+    over the seen key column, so each batch scans that one column without
+    shuffling the history; only the few keys found come back for the final
+    anti join. Keys from the batch's own earlier attempt are ignored, so a
+    replayed batch gives the same rows. Returns the new rows and the cached
+    first arrivals, which the caller releases once the batch is written.
     """
-    firsts = first_arrivals(batch)
+    firsts = first_arrivals(batch).persist()
+    keys = firsts.select("reading_id")
+    probe = F.broadcast(keys) if keys.count() <= PROBE_MAX_KEYS else keys
     earlier = committed_batches(spark, seen, key_schema, before=batch_id).select("reading_id")
-    return firsts.join(earlier, "reading_id", "left_anti")
+    already = earlier.join(probe, "reading_id", "left_semi")
+    return firsts.join(already, "reading_id", "left_anti"), firsts
 
 
 def dedup_stream(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -38,7 +48,9 @@ def dedup_stream(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str
     schema = feed.schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(unseen_first_arrivals(spark, batch, batch_id, out), out, batch_id)
+        fresh, cached = unseen_first_arrivals(spark, batch, batch_id, out)
+        write_batch(fresh, out, batch_id)
+        cached.unpersist()
 
     run_to_completion(feed.writeStream.foreachBatch(process), checkpoint)
     return committed_batches(spark, out, schema).drop("batch_id")
@@ -70,7 +82,7 @@ def hourly_windows_stream(spark: SparkSession, feed: DataFrame, out: str, checkp
     lag = F.expr(f"INTERVAL {int(max_lag_hours)} HOURS")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_first_arrivals(spark, batch, batch_id, seen)
+        fresh, cached = unseen_first_arrivals(spark, batch, batch_id, seen)
         fresh = fresh.persist()
         write_batch(fresh.select("reading_id"), seen, batch_id)
         on_time = fresh.where(F.col("arrived_at") <= F.col("read_at") + lag)
@@ -83,6 +95,7 @@ def hourly_windows_stream(spark: SparkSession, feed: DataFrame, out: str, checkp
                                    "n", "rain_sum", "rain_n", "temp_sum", "temp_n", "last_arrival"),
                     partials, batch_id)
         fresh.unpersist()
+        cached.unpersist()
 
     run_to_completion(feed.writeStream.foreachBatch(process), checkpoint)
     return merge_hourly_partials(committed_batches(spark, partials, PARTIAL_SCHEMA))
