@@ -30,6 +30,10 @@ def latest_versions(df: DataFrame, key: str = "obs_id", version: str = "loaded_a
             .where(F.col("__rn") == 1).drop("__rn"))
 
 
+# Most incoming keys broadcast to split the current table; more are joined without a hint.
+PROBE_MAX_KEYS = 2_000_000
+
+
 def merge_latest(current: DataFrame, incoming: DataFrame, key: str = "obs_id",
                  version: str = "loaded_at") -> DataFrame:
     """Merge incoming versions into a table holding one row per key.
@@ -37,12 +41,23 @@ def merge_latest(current: DataFrame, incoming: DataFrame, key: str = "obs_id",
     An unseen key is inserted; an incoming row replaces the current one only
     when its version is greater; an equal version changes nothing. The result
     holds one row per key, and merging the same rows again is a no-op.
+
+    Only keys that occur in ``incoming`` need resolving: the current table is
+    split by a join with the incoming keys (broadcast when their counted
+    number is at most ``PROBE_MAX_KEYS``), so rows of untouched keys pass
+    through without being shuffled, and only the touched keys go through the
+    version window.
     """
-    ranked = (current.withColumn("__src", F.lit(0))
+    keys = incoming.select(key).distinct()
+    probe = F.broadcast(keys) if keys.count() <= PROBE_MAX_KEYS else keys
+    untouched = current.join(probe, key, "left_anti")
+    touched = current.join(probe, key, "left_semi")
+    ranked = (touched.withColumn("__src", F.lit(0))
               .unionByName(incoming.withColumn("__src", F.lit(1))))
     w = Window.partitionBy(key).orderBy(F.col(version).desc(), F.col("__src").asc())
-    return (ranked.withColumn("__rn", F.row_number().over(w))
-            .where(F.col("__rn") == 1).drop("__rn", "__src"))
+    resolved = (ranked.withColumn("__rn", F.row_number().over(w))
+                .where(F.col("__rn") == 1).drop("__rn", "__src"))
+    return untouched.unionByName(resolved)
 
 
 def late_rows(df: DataFrame, event: str = "recorded_at", arrival: str = "loaded_at",

@@ -207,3 +207,16 @@ def test_silver_statistics_without_any_rainfall(spark):
     nulls, means, regional, _ = layers.silver_statistics(df)
     assert means["Rainfall_mm"] is None
     assert all(r.Avg_Rainfall is None for r in regional.collect())
+
+
+def test_merge_latest_inserts_replaces_and_is_idempotent(spark):
+    from harvestlake.operators import versions
+
+    current = spark.createDataFrame([(1, 10, "a"), (2, 10, "b"), (3, 10, "c")], "obs_id long, loaded_at long, v string")
+    incoming = spark.createDataFrame([(2, 20, "b2"), (3, 5, "old"), (3, 10, "c"), (4, 1, "d"), (4, 1, "d")],
+                                     "obs_id long, loaded_at long, v string")
+    merged = versions.merge_latest(current, incoming)
+    got = sorted(tuple(r) for r in merged.collect())
+    assert got == [(1, 10, "a"), (2, 20, "b2"), (3, 10, "c"), (4, 1, "d")]
+    again = sorted(tuple(r) for r in versions.merge_latest(merged, incoming).collect())
+    assert again == got
