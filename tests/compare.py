@@ -22,7 +22,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, naive_is_local: bool = False):
     if v is None:
         return None
     if isinstance(v, float):
@@ -32,7 +32,7 @@ def _norm(v):
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
+        if v.tzinfo is not None or naive_is_local:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if hasattr(v, "tolist"):
@@ -57,7 +57,8 @@ def _key(row):
 
 
 def spark_rows(df) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
+    """Collected rows; PySpark returns timestamps as naive local times, compared here in UTC."""
+    return [tuple(_norm(v, naive_is_local=True) for v in r) for r in df.collect()]
 
 
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
