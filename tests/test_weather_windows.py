@@ -8,7 +8,8 @@ from harvestlake.operators import weather
 
 
 def ts(*args):
-    return dt.datetime(*args)
+    """An explicit UTC instant, so the tests do not depend on the local zone's daylight saving."""
+    return dt.datetime(*args, tzinfo=dt.timezone.utc)
 
 
 def test_trailing_week_includes_both_ends(spark):
