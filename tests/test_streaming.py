@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from harvestlake.plans import layer_jobs
 from harvestlake.streaming import jobs, landing, observations, weather
 from harvestlake.streaming.sources import stream_files
 
@@ -126,3 +127,17 @@ def test_bronze_stream_survives_restart_and_replay(spark, scratch, folder):
 
     run_in_two_stops(spark, scratch, os.path.join(folder, "csv_drops.parquet"), None, run,
                      checker(folder, jobs.BRONZE_STREAM_INGEST_SQL, "bronze stream"), parts=4, landing_split=True)
+
+
+def test_bronze_stream_names_rejected_files(spark, scratch, folder):
+    src = os.path.join(folder, "csv_drops.parquet")
+    source = os.path.join(scratch, "source")
+    split_landing(src, source, 3)
+    schema = spark.read.parquet(src).schema
+    out = os.path.join(scratch, "out")
+    landing.bronze_stream(spark, stream_files(spark, source, "*.parquet", schema), out + "/bronze",
+                          out + "/rejected", os.path.join(scratch, "checkpoint"))
+    got = sorted(r.file_name for r in landing.rejected_stream_files(spark, out + "/rejected").collect())
+    want = sorted(r[0] for r in duck(folder).execute(
+        "SELECT file_name FROM (" + layer_jobs.CSV_HEADER_DRIFT_SQL + ") WHERE rejected").fetchall())
+    assert got == want and len(got) > 0
