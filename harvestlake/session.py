@@ -57,6 +57,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The folder for what later sessions use again, such as saved models and caches.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names and is the same in every session with that
+    setting. A local session without it has a temporary folder of its own.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return f"{(configured or checkpoint_dir(spark)).rstrip('/')}/harvestlake/lasting"
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/harvestlake/{purpose}-{uuid.uuid4().hex[:12]}"
