@@ -22,6 +22,7 @@ from harvestlake.llm.tables import row_key, saved, text_or_empty
 
 MOST_EDITS = 1
 SHORTEST_LINE = 20
+BROADCAST_PAIRS = 1_000_000
 OWN, SOUGHT = 1, 2
 
 
@@ -42,7 +43,7 @@ def segment_keys(line: Column, most_edits: int) -> Column:
         whole = length - shorter
         begin, end = (F.floor(whole * F.lit(j) / pieces).cast("int") for j in (i, i + 1))
         key = F.xxhash64(F.lit(i), whole, F.substring(line, begin + 1 + shift, end - begin))
-        keys.append(F.struct(key.alias("key"), F.lit(role).alias("role")))
+        keys.append(F.struct(key.alias("key"), F.lit(role).alias("role"), F.lit(shorter).alias("shorter")))
     return F.array(*keys)
 
 
@@ -114,10 +115,13 @@ def similar_lines(lines: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     keyed = (lines.groupBy("id").agg(F.any_value(segment_keys(F.col("line"), most_edits)).alias("keys"))
              .select("id", F.inline("keys")))
     own = keyed.where(F.col("role").bitwiseAND(OWN) > 0).select("key", F.col("id").alias("a"))
-    sought = keyed.where(F.col("role").bitwiseAND(SOUGHT) > 0).select("key", F.col("id").alias("b"))
-    pairs = saved(own.join(sought, "key").where("a <> b")
+    sought = keyed.where(F.col("role").bitwiseAND(SOUGHT) > 0).select("key", F.col("id").alias("b"), "shorter")
+    # Lines of equal length would find each other twice.
+    pairs = saved(own.join(sought, "key").where("a < b or shorter > 0")
                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    if pairs.count() <= BROADCAST_PAIRS:
+        wanted = F.broadcast(wanted)  # else all lines move to where the wanted ids are
     texts = saved(lines.join(wanted, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("line")), "paired-lines")
     named = lambda side: texts.select(F.col("id").alias(side), F.col("line").alias(f"{side}_line"))
     return pairs.join(named("a"), "a").join(named("b"), "b").mapInArrow(verify(most_edits), "a long, b long")
