@@ -17,7 +17,7 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-POSITIONS = 32
+POSITIONS = 48
 TOGETHER = 4  # positions worked out in one row
 DIGITS = 8  # hex digits for each position
 TABLE_BITS = 12
