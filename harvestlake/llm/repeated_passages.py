@@ -23,7 +23,9 @@ from harvestlake.llm.tables import in_pieces, text_or_empty
 
 LENGTH = 100
 ANCHOR = 24
+ANCHOR_BITS = 48  # of the hash that anchors are matched by; chance matches only cost time
 BATCH_BYTES = 32 << 20
+NO_ID = -(1 << 63)
 
 
 def anchor_hashes(data: np.ndarray, width: int = ANCHOR) -> np.ndarray:
@@ -72,7 +74,8 @@ def anchors(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
     new = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (text[1:] != text[:-1])])
     last = np.r_[new[1:], len(at)] - 1
     begin = starts[new]
-    return text[new], hashes[place[new]].view(np.int64), place[new] - begin, at[new] - begin, at[last] - begin
+    matched = (hashes[place[new]] >> np.uint64(64 - ANCHOR_BITS)).astype(np.int64)
+    return text[new], matched, place[new] - begin, at[new] - begin, at[last] - begin
 
 
 def repeated_starts(pieces: list[bytes], columns: np.ndarray, order: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -224,16 +227,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     missing text counts as empty. Rows without doc_id come before all others. Rows that are equal in
     doc_id and text are one document: they lose the same bytes, and none because of each other.
     """
-    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
     text = text_or_empty()
-    rows = docs.select(F.col("doc_id").alias("own_id"), order.alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
+    # Both joins below read these same columns, so the texts are shuffled once.
+    rows = docs.select(order.alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
     listed = rows.select("doc_id", "version", "text").mapInArrow(list_anchors, "anchor long, doc_id long, version long")
     twice = listed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     by_text = listed.join(twice, "anchor").groupBy("doc_id", "version").agg(F.collect_set("anchor").alias("anchors"))
-    pieces = rows.join(by_text, ["doc_id", "version"]).select("doc_id", "version", "text", "anchors").mapInArrow(cut_pieces, PIECES)
+    pieces = rows.join(by_text, ["doc_id", "version"]).mapInArrow(cut_pieces, PIECES)
     found = (pieces.repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(compare_pieces, "doc_id long, version long, start long, stop long"))
     removed = found.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (rows.join(removed, ["doc_id", "version"], "left").select(F.col("own_id").alias("doc_id"), "text", "spans")
+    own_id = F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).cast(kind)
+    return (rows.join(removed, ["doc_id", "version"], "left").select(own_id.alias("doc_id"), "text", "spans")
             .mapInArrow(remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"))
