@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from harvestlake.functions import features as fx
 from harvestlake.functions.numeric import r2
+from harvestlake.session import checkpoint_dir
 
 
 def group_mean_table(df: DataFrame, value: str, by: Sequence[str], out: str) -> DataFrame:
@@ -25,13 +26,17 @@ def attach_group_values(df: DataFrame, table: DataFrame, by: Sequence[str], tabl
     """Left-join a per-group table back onto the rows, matching NULL keys to the NULL group.
 
     The join is null-safe so rows with a NULL key keep their group. The table
-    holds one row per group, so the join never multiplies rows. When the
-    table's row count is known (``table_rows``, e.g. of a checkpointed table)
-    and at most ``BROADCAST_MAX_GROUPS``, it is broadcast; otherwise adaptive
-    execution measures the aggregate at run time, broadcasts it when small and
-    else plans a sort-merge join that splits skewed keys.
+    holds one row per group, so the join never multiplies rows. Unless its row
+    count is given (``table_rows``, e.g. of a checkpointed table), the table is
+    checkpointed and counted first. Up to ``BROADCAST_MAX_GROUPS`` rows it is
+    broadcast, so the rows of ``df`` are not shuffled; a larger one is joined
+    by sort-merge, where adaptive execution splits skewed keys.
     """
-    if table_rows is not None and table_rows <= BROADCAST_MAX_GROUPS:
+    if table_rows is None:
+        checkpoint_dir(table.sparkSession)  # names the shared folder if nobody has yet
+        table = table.checkpoint(eager=True)
+        table_rows = table.count()
+    if table_rows <= BROADCAST_MAX_GROUPS:
         table = F.broadcast(table)
     renamed = table.select(*[F.col(k).alias(f"__key{i}") for i, k in enumerate(by)],
                            *[c for c in table.columns if c not in by])

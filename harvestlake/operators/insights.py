@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestlake.functions.numeric import finite, is_finite_double
+from harvestlake.functions.numeric import is_finite_double
 
 
 def mean_by(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -141,13 +141,13 @@ def mean_by_label(df: DataFrame, label: str, value: str, vocabulary: Sequence[st
 
 def approx_quantiles(df: DataFrame, key: str, value: str, probabilities: Sequence[float],
                      names: Sequence[str], accuracy: int = 10000) -> DataFrame:
-    """Per key: exact count and approximate quantiles of finite values.
+    """Per key: exact count and approximate quantiles of values other than NULL and NaN.
 
     ``percentile_approx`` keeps a bounded sketch per group and merges partial
     sketches, with rank error about 1/accuracy of n; returned values are
-    members of the data. Keys without a finite value get n = 0 and NULLs.
+    members of the data. Keys without such a value get n = 0 and NULLs.
     """
-    v = finite(value)
+    v = F.when(~F.isnan(value), F.col(value))
     q = F.percentile_approx(v, list(probabilities), accuracy)
     out = df.groupBy(key).agg(F.count(v).alias("n"), q.alias("__q"))
     return out.select(key, "n", *[F.col("__q")[i].alias(name) for i, name in enumerate(names)])

@@ -177,6 +177,8 @@ def build_bronze_from_csv(spark: SparkSession, source: str, root: str, schema: T
     it by name). The required columns are checked on the schema before
     anything is written; a missing path raises ``FileNotFoundError``.
     """
+    if schema is not None:  # a supplied schema says nothing of the file, so its header is read first
+        columns.require_columns(storage.read_csv(spark, source, None, **options), schema.names)
     raw = storage.read_csv(spark, source, schema, **options)
     columns.require_columns(raw, REQUIRED_COLUMNS)
     bronze_pq, bronze_csv = layer_paths(root, "bronze")

@@ -120,7 +120,7 @@ def header_drift(lines: DataFrame, expected: Sequence[str] = OBSERVATION_COLUMNS
     known = F.array(*[F.lit(c) for c in list(expected) + list(optional)])
     header = F.col("header")
     present_in_expected_order = F.filter(exp, lambda c: F.array_contains(header, c))
-    present_in_header_order = F.filter(header, lambda c: F.array_contains(exp, c))
+    present_in_header_order = F.array_distinct(F.filter(header, lambda c: F.array_contains(exp, c)))
     req = F.array(*[F.lit(c) for c in required])
     return (headers.join(counts, "file_name", "left").select(
         "file_name",

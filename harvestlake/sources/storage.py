@@ -7,6 +7,7 @@ copy is exported from the Parquet just written, so the plan runs once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -62,13 +63,22 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
 
 
 def create_text_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file; an existing file is an error, never overwritten."""
-    p, fs = _jvm_path(spark, path)
+    """Create a small marker file; an existing file is an error, never overwritten.
+
+    The file appears under its name only when it is complete.
+    """
+    target, fs = _jvm_path(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(path)
+    folder, _, name = path.rpartition("/")
+    p, _ = _jvm_path(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
     out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(p, target):
+        raise FileExistsError(path)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:

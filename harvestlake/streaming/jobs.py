@@ -1,52 +1,69 @@
 """Streaming jobs of (spark, root): each streams one raw table's files from ``root``
-into a fresh folder under the shared checkpoint folder and returns the final table."""
+into a lasting folder of its own and returns the final table.
+
+A job that is called again goes on where it stopped: it takes in files that came
+since, and adds nothing for those it has read.
+"""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestlake.plans import sqltext as _q
 from harvestlake.plans.tables import read_table
-from harvestlake.session import new_work_dir
+from harvestlake.session import lasting_dir
 from harvestlake.streaming import landing, observations, weather
 from harvestlake.streaming.sources import stream_files
 
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    schema = read_table(spark, root, name).schema
-    return stream_files(spark, root, f"{name}.parquet", schema)
+    """A stream of the table, stored as one file or as a folder of part files.
+
+    Part files need not be in order of arrival, so all that wait are taken as one batch.
+    """
+    table = read_table(spark, root, name)
+    one_file = any(f.endswith(f"/{name}.parquet") for f in table.inputFiles())
+    folder, pattern = (root, f"{name}.parquet") if one_file else (f"{root}/{name}.parquet", "*.parquet")
+    return stream_files(spark, folder, pattern, table.schema, max_files_per_trigger=None)
+
+
+def _work(spark: SparkSession, root: str, job: str) -> str:
+    """Where a job keeps its progress and result for the data folder ``root``."""
+    return f"{lasting_dir(spark)}/streams/{job}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def weather_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The weather feed streamed with each reading passed on once."""
-    work = new_work_dir(spark, "weather-dedup")
+    work = _work(spark, root, "weather-dedup")
     return weather.dedup_stream(spark, _stream(spark, root, "weather_feed"), f"{work}/out", f"{work}/checkpoint")
 
 
 def weather_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
     """Hourly regional windows of on-time readings from the streamed weather feed."""
-    work = new_work_dir(spark, "weather-hourly")
+    work = _work(spark, root, "weather-hourly")
     return weather.hourly_windows_stream(spark, _stream(spark, root, "weather_feed"), f"{work}/out",
                                          f"{work}/checkpoint")
 
 
 def streaming_row_features(spark: SparkSession, root: str) -> DataFrame:
     """Row-level silver features computed as observations arrive."""
-    work = new_work_dir(spark, "row-features")
+    work = _work(spark, root, "row-features")
     return observations.row_features_stream(spark, _stream(spark, root, "field_observations"), f"{work}/out",
                                             f"{work}/checkpoint")
 
 
 def regional_rainfall_stream(spark: SparkSession, root: str) -> DataFrame:
     """Each region's running mean rainfall as observations stream in."""
-    work = new_work_dir(spark, "regional-rainfall")
+    work = _work(spark, root, "regional-rainfall")
     return observations.regional_rainfall_stream(spark, _stream(spark, root, "field_observations"),
                                                  f"{work}/out", f"{work}/checkpoint")
 
 
 def bronze_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Landing files ingested continuously into bronze, surviving restarts."""
-    work = new_work_dir(spark, "bronze-stream")
+    work = _work(spark, root, "bronze-stream")
     return landing.bronze_stream(spark, _stream(spark, root, "csv_drops"), f"{work}/bronze", f"{work}/rejected",
                                  f"{work}/checkpoint")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harvestlake.schema import BRONZE_SCHEMA, REQUIRED_COLUMNS
@@ -22,9 +23,13 @@ def bronze_stream(spark: SparkSession, lines: DataFrame, bronze: str, rejected:
     checkpoint records which source files are committed, so a restart resumes
     after the last committed batch: no file is ingested twice or skipped.
     Each source file must hold whole landing files (a landing file is never
-    split across micro-batches).
+    split across micro-batches); a batch with lines of a file but not its
+    header raises an error and writes nothing.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
+        headless = batch.groupBy("file_name").agg(F.min("line_no").alias("first")).where("first > 1").first()
+        if headless:
+            raise ValueError(f"lines of {headless['file_name']} came without their header")
         write_batch(landing.parse_landing(batch, REQUIRED_COLUMNS, reject_missing=True), bronze, batch_id)
         write_batch(landing.rejected_files(batch, REQUIRED_COLUMNS), rejected, batch_id)
 

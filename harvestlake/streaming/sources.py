@@ -10,16 +10,16 @@ from harvestlake.sources import storage
 
 
 def stream_files(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_files_per_trigger: int | None = 1) -> DataFrame:
     """A stream of the Parquet files in ``folder`` whose names match ``pattern``.
 
     Files are picked up oldest first, at most ``max_files_per_trigger`` per
-    micro-batch; a file is read whole within one batch.
+    micro-batch (None: all that wait); a file is read whole within one batch.
     """
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def run_to_completion(writer, checkpoint: str) -> None:

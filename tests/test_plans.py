@@ -31,10 +31,10 @@ def test_no_python_in_plans(spark, folder, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_regional_mean_is_an_aggregate_joined_back(spark, folder):
+def test_regional_mean_moves_no_rows_by_region(spark, folder):
     plan = plan_text(feature_jobs.rainfall_deviation(spark, folder))
     assert "Window" not in plan
-    assert "partial_avg" in plan
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
 def test_silver_plan_has_no_window_over_rows(spark, folder):
