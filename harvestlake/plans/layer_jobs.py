@@ -7,6 +7,7 @@ returns the layer read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from harvestlake.plans import layers
 from harvestlake.plans import sqltext as _q
 from harvestlake.plans.tables import landing_lines, observations
 from harvestlake.schema import PARTITION_COLUMNS, partitioned_schema
-from harvestlake.session import new_work_dir
+from harvestlake.session import lasting_dir, new_work_dir
 from harvestlake.sources import landing, storage
 
 # Start of the incremental merge in the upsert job: rows loaded from then on are merged.
@@ -50,8 +51,12 @@ def insight_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Landing files through bronze, silver and gold in one restartable run; the gold rows."""
-    gold, _counts = layers.medallion_refresh(spark, landing_lines(spark, root), new_work_dir(spark, "medallion"))
+    """Landing files through bronze, silver and gold in one run; the gold rows.
+
+    Each data folder has a lasting lake, so a call after a stop resumes the unfinished run.
+    """
+    lake = f"{lasting_dir(spark)}/lakes/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+    gold, _counts = layers.medallion_refresh(spark, landing_lines(spark, root), lake)
     return gold
 
 
