@@ -16,15 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestlake.llm.tables import in_pieces, text_or_empty
+from harvestlake.llm.tables import in_pieces, saved, text_or_empty
 
 LENGTH = 100
 ANCHOR = 24
 ANCHOR_BITS = 48  # of the hash that anchors are matched by; chance matches only cost time
 BATCH_BYTES = 32 << 20
+MOST_SEEN = 500_000  # pieces that a task remembers
 NO_ID = -(1 << 63)
 
 
@@ -132,10 +134,14 @@ PIECES = "anchor long, doc_id long, version long, place long, first long, last l
 def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pieces around the anchors that are listed for each text.
 
-    Of equal pieces in one batch only the first is passed on; the others, which repeat it whole, have no
-    bytes. So what many documents share reaches the next step a few times only.
+    Of equal pieces that one task sees, only the first is passed on. The others repeat it whole: they become
+    rows without bytes, one for each unbroken run, and needn't meet at their anchor. So what many documents
+    share reaches the next step a few times only.
     """
+    seen: dict[int, tuple[int, int, int]] = {}
     for batch in in_pieces(batches):
+        if len(seen) > MOST_SEEN:  # forgetting pieces only means that more of them are passed on
+            seen.clear()
         texts = [t.encode() for t in batch.column("text").to_pylist()]
         text, hashes, place, first, last = anchors(texts)
         wanted = batch.column("anchors")
@@ -145,14 +151,22 @@ def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = np.isin(codes[len(listed) :], codes[: len(listed)])
         text, hashes, place, first, last = (x[keep] for x in (text, hashes, place, first, last))
         ids, versions = (batch.column(c).to_numpy()[text] for c in ("doc_id", "version"))
-        seen, pieces = set(), [None] * len(text)
-        for i in np.lexsort((place, versions, ids)):
+        pieces = [None] * len(text)
+        for i in np.lexsort((place, versions, ids)).tolist():
             piece = texts[text[i]][first[i] : last[i] + LENGTH]
-            if (key := (int(place[i] - first[i]), piece)) not in seen:
-                seen.add(key)
-                pieces[i] = piece
+            key = xxhash.xxh128_intdigest(piece, int(place[i] - first[i]))
+            own = int(ids[i]), int(versions[i]), int(place[i])
+            if seen.setdefault(key, own) >= own:  # a repeated row is no earlier than itself
+                seen[key], pieces[i] = own, piece
+        whole = np.fromiter((p is None for p in pieces), bool, len(pieces))
+        begins = np.r_[True, ~whole[:-1] | (text[1:] != text[:-1]) | (first[1:] > last[:-1] + LENGTH)][: len(text)]
+        ends = np.r_[begins[1:], True][: len(text)] | np.r_[~whole[1:], True][: len(text)]
+        first[whole & ends] = first[whole & begins]
+        hashes = np.where(whole, ids, hashes)
+        kept = np.flatnonzero(~whole | ends)
         yield pa.RecordBatch.from_arrays(
-            [*map(pa.array, (hashes, ids, versions, place, first, last)), pa.array(pieces, pa.binary())],
+            [*(pa.array(x[kept]) for x in (hashes, ids, versions, place, first, last)),
+             pa.array([pieces[i] for i in kept], pa.binary())],
             names=[x.split()[0] for x in PIECES.split(", ")])
 
 
@@ -232,7 +246,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Both joins below read these same columns, so the texts are shuffled once.
     rows = docs.select(order.alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
     listed = rows.select("doc_id", "version", "text").mapInArrow(list_anchors, "anchor long, doc_id long, version long")
-    twice = listed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written first, so that its size is known: it is broadcast if small, and else frequent anchors are split.
+    twice = saved(listed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
     by_text = listed.join(twice, "anchor").groupBy("doc_id", "version").agg(F.collect_set("anchor").alias("anchors"))
     pieces = rows.join(by_text, ["doc_id", "version"]).mapInArrow(cut_pieces, PIECES)
     found = (pieces.repartition("anchor").sortWithinPartitions("anchor")
