@@ -26,6 +26,7 @@ LENGTH = 100
 ANCHOR = 24
 ANCHOR_BITS = 48  # of the hash that anchors are matched by; chance matches only cost time
 BATCH_BYTES = 32 << 20
+ANCHORED_BYTES = 1 << 18  # of text at once, so that its hashes stay in the processor's cache
 MOST_SEEN = 500_000  # pieces that a task remembers
 NO_ID = -(1 << 63)
 
@@ -114,6 +115,17 @@ def repeated_starts(pieces: list[bytes], columns: np.ndarray, order: np.ndarray,
     return repeated.T
 
 
+def ranks(*columns: np.ndarray) -> np.ndarray:
+    """Each row's rank by the columns, the first of which counts most. Equal rows have equal ranks."""
+    sort = np.lexsort(columns[::-1])
+    new = np.zeros(len(sort), bool)
+    for column in columns:
+        new[1:] |= column[sort[1:]] != column[sort[:-1]]
+    found = np.empty(len(sort), np.int64)
+    found[sort] = np.cumsum(new)
+    return found
+
+
 def spans(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The runs of true values in each row: row, first column, last column."""
     edges = np.diff(np.pad(marked, ((0, 0), (1, 1))).astype(np.int8), axis=1)
@@ -122,7 +134,7 @@ def spans(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_pieces(batches):
+    for batch in in_pieces(batches, most_bytes=ANCHORED_BYTES):
         text, hashes, *_ = anchors([t.encode() for t in batch.column("text").to_pylist()])
         kept = batch.select(["doc_id", "version"]).take(pa.array(text))
         yield pa.RecordBatch.from_arrays([pa.array(hashes), *kept.columns], names=["anchor", "doc_id", "version"])
@@ -139,16 +151,14 @@ def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     share reaches the next step a few times only.
     """
     seen: dict[int, tuple[int, int, int]] = {}
-    for batch in in_pieces(batches):
+    for batch in in_pieces(batches, most_bytes=ANCHORED_BYTES):
         if len(seen) > MOST_SEEN:  # forgetting pieces only means that more of them are passed on
             seen.clear()
         texts = [t.encode() for t in batch.column("text").to_pylist()]
         text, hashes, place, first, last = anchors(texts)
         wanted = batch.column("anchors")
         listed = np.repeat(np.arange(len(texts)), np.diff(wanted.offsets.to_numpy()))
-        pairs = np.rec.fromarrays([np.r_[listed, text], np.r_[wanted.flatten().to_numpy(), hashes]])
-        codes = np.unique(pairs, return_inverse=True)[1]
-        keep = np.isin(codes[len(listed) :], codes[: len(listed)])
+        keep = np.isin(hashes + (text << ANCHOR_BITS), wanted.flatten().to_numpy() + (listed << ANCHOR_BITS))
         text, hashes, place, first, last = (x[keep] for x in (text, hashes, place, first, last))
         ids, versions = (batch.column(c).to_numpy()[text] for c in ("doc_id", "version"))
         pieces = [None] * len(text)
@@ -180,8 +190,7 @@ def compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         left = np.flatnonzero(~whole)
         row, start, stop = np.flatnonzero(whole), first[whole], last[whole]
         if len(left):
-            documents = np.rec.fromarrays([ids[left], versions[left], place[left]])
-            order = np.unique(documents, return_inverse=True)[1]
+            order = ranks(ids[left], versions[left], place[left])
             columns = first[left] - place[left] + LENGTH - ANCHOR
             piece, a, b = spans(repeated_starts(rows["piece"].drop_null().to_pylist(), columns, order))
             shift = place[left][piece] - LENGTH + ANCHOR
