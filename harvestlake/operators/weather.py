@@ -130,15 +130,18 @@ def trailing_weather(obs: DataFrame, readings: DataFrame, days: int = 7, obs_reg
     """
     day_micros = DAY_MICROS
     span = days * day_micros
-    parts = ["__n", "__rain", "__rain_n", "__temp", "__temp_n"]
+    # NaN readings are counted apart: subtracting a running total that holds one would leave NaN.
+    parts = ["__n", "__rain", "__rain_n", "__rain_nan", "__temp", "__temp_n", "__temp_nan"]
     rd = readings.where(F.col("region").isNotNull()).select(
         F.col("region").alias("__region"), F.col("read_at").alias("__ts_time"),
         F.unix_micros("read_at").alias("__ts"),
         F.lit(1).cast("bigint").alias("__n"),
-        F.coalesce(F.col("rainfall_mm"), F.lit(0.0)).alias("__rain"),
+        F.coalesce(F.nanvl("rainfall_mm", F.lit(0.0)), F.lit(0.0)).alias("__rain"),
         F.col("rainfall_mm").isNotNull().cast("bigint").alias("__rain_n"),
-        F.coalesce(F.col("temperature_c"), F.lit(0.0)).alias("__temp"),
+        F.isnan("rainfall_mm").cast("bigint").alias("__rain_nan"),
+        F.coalesce(F.nanvl("temperature_c", F.lit(0.0)), F.lit(0.0)).alias("__temp"),
         F.col("temperature_c").isNotNull().cast("bigint").alias("__temp_n"),
+        F.isnan("temperature_c").cast("bigint").alias("__temp_nan"),
     ).withColumn("__day", F.floor(F.col("__ts") / F.lit(day_micros)).cast("bigint"))
     daily = rd.groupBy("__region", "__day").agg(*[F.sum(p).alias(p) for p in parts])
 
@@ -155,8 +158,7 @@ def trailing_weather(obs: DataFrame, readings: DataFrame, days: int = 7, obs_reg
         pieces.append(whole)
 
     # Probes: 'end' at t after equal readings (inclusive); 'start' at t - span before them (exclusive).
-    zero = [F.lit(0).cast("bigint").alias("__n"), F.lit(0.0).alias("__rain"), F.lit(0).cast("bigint").alias("__rain_n"),
-            F.lit(0.0).alias("__temp"), F.lit(0).cast("bigint").alias("__temp_n")]
+    zero = [F.lit(0).cast(rd.schema[p].dataType).alias(p) for p in parts]
     events = (rd.select("__region", "__day", "__ts", F.lit(0).alias("__kind"), F.lit(None).cast("bigint").alias("obs_id"),
                         *parts)
               .unionByName(keyed.select("__region", F.col("__d").alias("__day"), F.col("__t").alias("__ts"),
@@ -181,9 +183,10 @@ def trailing_weather(obs: DataFrame, readings: DataFrame, days: int = 7, obs_reg
     totals = combined.groupBy("obs_id").agg(*[F.sum(p).alias(p) for p in parts])
     base = obs.select("obs_id", obs_time, obs_region)
     joined = base.join(totals, "obs_id", "left")
+    total = lambda p: F.when(F.col(p + "_nan") > 0, F.lit(float("nan"))).otherwise(F.col(p))
     return joined.select(
         "obs_id", obs_time, obs_region,
         F.coalesce(F.col("__n"), F.lit(0)).cast("bigint").alias("n_readings"),
-        F.when(F.col("__rain_n") > 0, F.col("__rain")).alias("rain_mm"),
-        F.when(F.col("__temp_n") > 0, F.col("__temp") / F.col("__temp_n")).alias("mean_temp_c"),
+        F.when(F.col("__rain_n") > 0, total("__rain")).alias("rain_mm"),
+        F.when(F.col("__temp_n") > 0, total("__temp") / F.col("__temp_n")).alias("mean_temp_c"),
     )

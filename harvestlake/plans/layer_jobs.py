@@ -83,8 +83,10 @@ def crop_partition_rewrite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every landing data line that cannot load cleanly, with its reason."""
-    return landing.quarantine(landing_lines(spark, root))
+    """Every landing data line that cannot load cleanly, with its reason, stored as a table of its own."""
+    path = new_work_dir(spark, "quarantine")
+    storage.write_layer(landing.quarantine(landing_lines(spark, root)), path)
+    return storage.read_layer(spark, path)
 
 
 def csv_header_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -34,20 +34,18 @@ def csv_layer_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parquet_sink_compact(spark: SparkSession, root: str) -> DataFrame:
-    """Observations written twice as exactly one Parquet file; the folder read back."""
+    """Observations written as exactly one Parquet file; the folder read back."""
     obs = observations(spark, root)
     path = new_work_dir(spark, "parquet-compact")
-    for _ in range(2):
-        storage.write_layer(obs, path, files=1)
+    storage.write_layer(obs, path, files=1)
     return storage.read_layer(spark, path)
 
 
 def csv_sink_compact(spark: SparkSession, root: str) -> DataFrame:
-    """Observations written twice as exactly one header CSV file; the folder read back."""
+    """Observations written as exactly one header CSV file; the folder read back."""
     obs = observations(spark, root)
     path = new_work_dir(spark, "csv-compact")
-    for _ in range(2):
-        storage.write_layer(obs, path, "csv", files=1)
+    storage.write_layer(obs, path, "csv", files=1)
     return storage.read_layer(spark, path, obs.schema, fmt="csv")
 
 

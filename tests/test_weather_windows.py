@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from harvestlake.operators import weather
 
@@ -35,6 +36,21 @@ def test_trailing_week_includes_both_ends(spark):
         assert got[k].n_readings == 0 and got[k].rain_mm is None and got[k].mean_temp_c is None
 
 
+def test_trailing_week_ignores_nan_before_its_start(spark):
+    t, week, hour = ts(2024, 3, 10, 6, 30), dt.timedelta(days=7), dt.timedelta(hours=1)
+    nan = float("nan")
+    readings = spark.createDataFrame([
+        (1, "A", t - week - hour, nan, nan),   # same day as the week's start, but before it
+        (2, "A", t - week + hour, 2.0, 20.0),
+        (3, "B", t - week + hour, nan, 5.0),   # inside the week
+        (4, "B", t, 1.0, 7.0),
+    ], "reading_id long, region string, read_at timestamp, rainfall_mm double, temperature_c double")
+    obs = spark.createDataFrame([(1, t, "A"), (2, t, "B")], "obs_id long, recorded_at timestamp, Region string")
+    got = {r.obs_id: r for r in weather.trailing_weather(obs, readings, 7).collect()}
+    assert (got[1].n_readings, got[1].rain_mm, got[1].mean_temp_c) == (1, 2.0, 20.0)
+    assert got[2].n_readings == 2 and math.isnan(got[2].rain_mm) and got[2].mean_temp_c == 6.0
+
+
 def test_asof_picks_latest_within_a_day_and_smallest_id_on_ties(spark):
     t = ts(2024, 3, 10, 1, 0)
     readings = spark.createDataFrame([
