@@ -1,11 +1,7 @@
-"""Shared fixtures: one local Spark session and the test data folders.
-
-TEST_DATA_DIR names the folder holding sf0.001, sf0.01 and sf0.1.
-"""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -13,14 +9,6 @@ import pytest
 from harvestlake.session import build_session
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def scale_dir(scale: str) -> str:
-    return os.path.join(data_dir(), scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", shuffle_partitions=8, app_name="harvestlake-tests")

@@ -14,7 +14,7 @@ from harvestlake.plans import layer_jobs, storage_jobs
 from harvestlake.sources import landing
 
 from compare import assert_same_rows, spark_rows
-from conftest import scale_dir
+from data_folders import scale_dir
 
 TYPES = {
     "obs_id": "long", "Region": "str", "Soil_Type": "str", "Crop": "str", "Rainfall_mm": "double",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from harvestlake.operators import models, versions
 from harvestlake.plans import insight_jobs, model_jobs
 
-from conftest import scale_dir
+from data_folders import scale_dir
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

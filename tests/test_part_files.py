@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from harvestlake.streaming import jobs, landing
 
 from compare import assert_same_rows, spark_rows
-from conftest import scale_dir
+from data_folders import scale_dir
 
 JOBS = [(jobs.weather_stream_dedup, "weather_feed"), (jobs.weather_hourly_stream, "weather_feed"),
         (jobs.streaming_row_features, "field_observations"), (jobs.regional_rainfall_stream, "field_observations"),

@@ -7,7 +7,7 @@ import pytest
 from harvestlake.plans import feature_jobs, insight_jobs, layers, profile_jobs, weather_jobs
 from harvestlake.plans.tables import observations
 
-from conftest import scale_dir
+from data_folders import scale_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 

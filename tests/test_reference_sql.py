@@ -13,7 +13,7 @@ from harvestlake.plans import feature_jobs, insight_jobs, layer_jobs, profile_jo
 from harvestlake.streaming import jobs as stream_jobs
 
 from compare import assert_matches_sql, duck
-from conftest import scale_dir
+from data_folders import scale_dir
 
 MODULES = [feature_jobs, profile_jobs, insight_jobs, weather_jobs, storage_jobs, layer_jobs, stream_jobs]
 

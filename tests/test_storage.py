@@ -11,7 +11,7 @@ from harvestlake.plans import layers
 from harvestlake.schema import PARTITION_COLUMNS, partitioned_schema
 from harvestlake.sources import storage
 
-from conftest import scale_dir
+from data_folders import scale_dir
 
 
 @pytest.fixture(scope="module")

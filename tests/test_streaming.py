@@ -19,7 +19,7 @@ from harvestlake.streaming import jobs, landing, observations, weather
 from harvestlake.streaming.sources import stream_files
 
 from compare import assert_matches_sql, duck
-from conftest import scale_dir
+from data_folders import scale_dir
 
 
 def split_table(src: str, dest: str, order_by: str, parts: int) -> list[str]:

@@ -8,7 +8,7 @@ from harvestlake.plans import insight_jobs, profile_jobs, weather_jobs
 from harvestlake.streaming import jobs as stream_jobs
 
 from compare import assert_matches_sql, duck
-from conftest import scale_dir
+from data_folders import scale_dir
 
 CASES = [
     (profile_jobs.load_quality_daily, profile_jobs.LOAD_QUALITY_DAILY_SQL),
