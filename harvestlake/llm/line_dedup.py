@@ -131,13 +131,14 @@ def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, shortest: int
     """For each distinct document with such lines: its ``key``, and the numbers (from 0) of ``repeated`` lines.
 
     Lines at most ``most_edits`` apart, directly or through other lines, are one; all but its first occurrence,
-    by doc_id and line number, are repeated. Lines shorter than ``shortest`` characters never are: they are
-    too short to tell a copy from chance. Lines end at line feeds.
+    by doc_id and line number, are repeated. Lines shorter than ``shortest`` characters only repeat exact copies:
+    they are too short to tell an edited copy from chance. Blank lines never are repeated. Lines end at line feeds.
     """
     split = F.posexplode(F.split(text_or_empty(), "\n", -1)).alias("number", "line")
     lines = (docs.select(F.col("doc_id"), row_key().alias("key"), split)
-             .where(F.length("line") >= max(shortest, most_edits + 1)).withColumn("id", F.xxhash64("line")))
-    roots = connected_groups(similar_lines(lines.select("id", "line"), most_edits))
+             .where(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line")))
+    long = lines.where(F.length("line") >= max(shortest, most_edits + 1))
+    roots = connected_groups(similar_lines(long.select("id", "line"), most_edits))
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "number")
     places = saved(lines.select("id", place.alias("place")), "line-places")
     classes = (places.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
@@ -152,7 +153,7 @@ def find_repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, shortest:
     """Per row of ``docs``: doc_id, ``n_lines`` and the numbers of its ``repeated`` lines; see ``repeated_lines``.
 
     Needs the columns ``doc_id`` and ``text``; others are ignored, whatever their names. A missing text counts
-    as empty, which is one line that is too short to repeat any. Rows without doc_id come after all others.
+    as empty, which is one blank line. Rows without doc_id come after all others.
     Rows equal in doc_id and text are one document and have the same result.
     """
     rows = docs.select("doc_id", row_key().alias("key"), F.size(F.split(text_or_empty(), "\n", -1)).alias("n_lines"))
