@@ -1,80 +1,68 @@
 """Ordering documents so that every stretch holds the sources in their target proportions.
 
-Each source is cut into blocks of equal size. A source with weight w wants its
-j-th block (from 0) released at time floor(j / w) and placed before time
-ceil((j + 1) / w); the released block with the earliest deadline goes next. At
-any time each source then has had its share of blocks to within one block. When
-a source runs out, the rest share its weight.
+Each source is cut into blocks of equal size. By its target, a source would be
+served continuously: with weight w, its j-th block (from 0) from time j / w to
+(j + 1) / w, and sooner once other sources have run out and the rest share their
+weight. A block is released at the whole number before its start and has to be
+placed by the one after its end; the released block with the earliest deadline
+goes next. At any time each source then has had its share of blocks to within
+one block, however many blocks there are.
 """
 
 from __future__ import annotations
 
-from math import ceil, floor
+from heapq import heappop, heappush
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestlake.llm.tables import row_key, saved
-PERIOD = 1000  # weights are rounded to multiples of one part in so many
+
 SLICE_ROWS = 5000  # rows of a source that are numbered together
+ROUNDING = 1e-6  # times this close to a whole number are that number
+
 
+def schedule(blocks: list[int], weights: list[float]) -> np.ndarray:
+    """The slot of each block: of all blocks of the first source, then of the second, and so on.
 
-def apportion(weights: list[float], slots: int) -> list[int]:
-    """Whole numbers in proportion to the weights, each at least 1, that add up to ``slots`` (or one for each weight)."""
-    exact = [w * slots / sum(weights) for w in weights]
-    shares = [max(1, floor(x)) for x in exact]
-    for i in sorted(range(len(weights)), key=lambda i: shares[i] - exact[i])[: max(0, slots - sum(shares))]:
-        shares[i] += 1
-    while sum(shares) > max(slots, len(shares)):
-        shares[max(range(len(shares)), key=lambda i: shares[i] - exact[i] if shares[i] > 1 else -slots)] -= 1
-    return shares
-
-
-def earliest_deadline_first(shares: list[int], blocks: list[int]) -> list[int]:
-    """Which source goes in each slot, for one period of sum(shares) slots or until a source runs out of blocks."""
-    period, placed, order = sum(shares), [0] * len(shares), []
-    for now in range(period):
-        ready = [i for i, k in enumerate(shares) if placed[i] < k and placed[i] * period // k <= now]
-        chosen = min(ready, key=lambda i: (-(-(placed[i] + 1) * period // shares[i]), -shares[i], i))
-        placed[chosen] += 1
-        order.append(chosen)
-        if placed[chosen] == blocks[chosen]:
-            break
-    return order
-
-
-def schedule(blocks: list[int], weights: list[float], period: int = PERIOD) -> list[tuple[int, int, int, int, list[int]]]:
-    """Where the blocks of all sources go, as stretches of equal periods.
-
-    For each source and stretch: (source, first block, first slot, slots of a period, slots of its blocks in a
-    period). A stretch ends when a source has too few blocks left for a whole period; the blocks up to the last
-    one of some source follow, and then the next stretch without that source.
+    Sorting by deadline alone would not do: a large source would go first until the first deadline of the small ones.
     """
-    left, done, slot, found = list(blocks), [0] * len(blocks), 0, []
-    while any(left):
-        active = [i for i, n in enumerate(left) if n]
-        shares = apportion([weights[i] for i in active], period if len(active) > 1 else 1)
-        repeats = min(left[i] // k for i, k in zip(active, shares))
-        order = earliest_deadline_first(shares, [sum(shares) + 1 if repeats else left[i] for i in active])
-        for at, i in enumerate(active):
-            places = [t for t, chosen in enumerate(order) if chosen == at]
-            if places:
-                found.append((i, done[i], slot, len(order), places))
-                taken = len(places) * max(1, repeats)
-                done[i] += taken
-                left[i] -= taken
-        slot += len(order) * max(1, repeats)
-    return found
-
-
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = 100,
-                most_sources: int = 100) -> DataFrame:
+    sizes, weight = np.asarray(blocks, np.int64), np.asarray(weights, float)
+    total = int(sizes.sum())
+    source = np.repeat(np.arange(len(sizes)), sizes)
+    turn = np.arange(total) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    # Sources run out in order of size by weight; until then, time passes at the pace of the weights still served.
+    order = np.argsort(sizes / weight, kind="stable")
+    ends = np.concatenate([[0], (sizes / weight)[order]])
+    times = np.concatenate([[0], np.cumsum(np.diff(ends) * np.cumsum(weight[order][::-1])[::-1])])
+    release = np.floor(np.interp(turn / weight[source], ends, times) + ROUNDING)
+    deadline = np.ceil(np.interp((turn + 1) / weight[source], ends, times) - ROUNDING)
+
+    urgent = np.lexsort((source, -weight[source], deadline))
+    rank = np.empty(total, np.int64)
+    rank[urgent] = np.arange(total)
+    waiting = np.argsort(release, kind="stable")
+    released = np.searchsorted(release[waiting], np.arange(total), "right")
+    waiting, ready, placed, start = rank[waiting], [], np.empty(total, np.int64), 0
+    for now, stop in enumerate(released):
+        for block in waiting[start:stop].tolist():
+            heappush(ready, block)
+        start = stop
+        placed[now] = heappop(ready)
+    slots = np.empty(total, np.int64)
+    slots[urgent[placed]] = np.arange(total)
+    return slots
+
+
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = 100) -> DataFrame:
     """``docs`` in mixed order, with ``position`` (long), which gives that order.
 
     ``weights`` has the target weight of each source, over 0; sources that it lacks, and rows without one, are
-    mixed as one more source whose weight is their share of all rows. Without ``weights``, the ``most_sources``
-    largest sources weigh as the square root of their rows, so that large ones don't crowd out the others, and
-    the rest are one source. Within a source the order is random but always the same. Every row is placed once.
+    mixed as one more source whose weight is their share of all rows. Without ``weights``, every
+    source weighs as the square root of its rows, so that large ones don't crowd out the others. Within a source the order is random but always the same. Every row is placed once.
 
     Blocks have ``block_rows`` rows; positions are unique and skip those that the last block of a source lacks.
     Needs ``doc_id``, ``text`` and ``source``; other columns are passed on, but a column ``position`` is replaced.
@@ -83,7 +71,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     spark = docs.sparkSession
     sizes = docs.groupBy("source").agg(F.count("*").alias("n"))
     if weights is None:
-        named = sizes.where("source is not null").orderBy(F.desc("n"), "source").limit(most_sources).collect()
+        named = sizes.where("source is not null").orderBy("source").collect()
         weights = {r["source"]: r["n"] ** 0.5 for r in named}
     if any(w <= 0 for w in weights.values()):
         raise ValueError("weights must be over 0")
@@ -99,33 +87,28 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     cuts = spark.createDataFrame([(i, ceil(n / SLICE_ROWS)) for i, n in counts.items()], "number int, slices long")
     rows = rows.join(F.broadcast(cuts), "number").withColumn("slice", F.floor(
         F.shiftrightunsigned("key.a", 33) * F.col("slices") / (1 << 31))).drop("slices")
-    before = Window.partitionBy("number").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    begins = (rows.groupBy("number", "slice").agg(F.count("*").alias("n"))
-              .select("number", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("begin")))
-    inside = F.row_number().over(Window.partitionBy("number", "slice").orderBy("key"))
-    rows = (rows.withColumn("inside", inside - 1).join(saved(begins, "source-slices"), ["number", "slice"])
-            .withColumn("ordinal", F.col("begin") + F.col("inside"))
-            .withColumn("block", F.floor(F.col("ordinal") / block_rows)))
+    sliced = rows.groupBy("number", "slice").agg(F.count("*").alias("n")).orderBy("number", "slice").toArrow()
+    number, n = sliced["number"].to_numpy(), sliced["n"].to_numpy()
+    begin = np.cumsum(n) - n
+    begin -= begin[np.searchsorted(number, number)]  # counted from the source's first row
 
     total = sum(counts.values())
-    shares = [*(w / sum(weights.values()) for w in weights.values())]
-    shares = [*(w * (1 - counts.get(rest, 0) / max(total, 1)) for w in shares), counts.get(rest, 0) / max(total, 1)]
-    plan = schedule([ceil(counts.get(i, 0) / block_rows) for i in range(rest + 1)], [max(w, 1e-9) for w in shares])
-    stretches: dict[int, list] = {}
-    for source, first, slot, period, places in plan:
-        stretches.setdefault(source, []).append((first, slot, period, len(places), places))
-    steps = spark.createDataFrame(
-        [(i, [s[:4] for s in found]) for i, found in stretches.items()],
-        "number int, stretches array<struct<first: long, slot: long, period: long, share: long>>")
-    places = spark.createDataFrame(
-        [(i, s[0], k, place) for i, found in stretches.items() for s in found for k, place in enumerate(s[4])],
-        "number int, first long, turn long, place long")
-    rows = (rows.join(F.broadcast(steps), "number")
-            .withColumn("step", F.element_at(F.filter("stretches", lambda s: s["first"] <= F.col("block")), -1)).drop("stretches")
-            .withColumn("first", F.col("step.first"))
-            .withColumn("turn", (F.col("block") - F.col("first")) % F.col("step.share"))
-            .join(F.broadcast(places), ["number", "first", "turn"])
-            .withColumn("slot", F.col("step.slot") + F.col("place")
-                        + F.floor((F.col("block") - F.col("first")) / F.col("step.share")) * F.col("step.period")))
-    position = F.col("slot") * block_rows + F.col("ordinal") % block_rows
+    unnamed = counts.get(rest, 0) / max(total, 1)
+    shares = [*(w / sum(weights.values()) * (1 - unnamed) for w in weights.values()), unnamed]
+    blocks = [ceil(counts.get(i, 0) / block_rows) for i in range(rest + 1)]
+    slots = schedule(blocks, [max(w, 1e-9) for w in shares])
+    # Each slice gets the slots of its own blocks, the first and last of which it may share with its neighbours.
+    offset = (np.cumsum(blocks) - blocks)[number]
+    first, last = begin // block_rows, (begin + n - 1) // block_rows
+    taken = last - first + 1
+    listed = np.repeat(offset + first - np.cumsum(taken) + taken, taken) + np.arange(taken.sum())
+    places = spark.createDataFrame(pa.table({
+        "number": sliced["number"], "slice": sliced["slice"], "begin": begin,
+        "slots": pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(taken)]).astype(np.int32), slots[listed])}))
+
+    inside = F.row_number().over(Window.partitionBy("number", "slice").orderBy("key"))
+    rows = (rows.withColumn("inside", inside - 1).join(saved(places, "source-slices"), ["number", "slice"])
+            .withColumn("ordinal", F.col("begin") + F.col("inside")))
+    block = F.floor(F.col("ordinal") / block_rows) - F.floor(F.col("begin") / block_rows)
+    position = F.get("slots", block.cast("int")) * block_rows + F.col("ordinal") % block_rows
     return rows.select("row.*", position.alias("position")).orderBy("position")
