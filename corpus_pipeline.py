@@ -29,13 +29,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in files whose order mixes the sources in their target proportions."""
-    return source_mixing.mix_sources(docs).select(*docs.columns)
+    """All documents, with the ``position`` that mixes the sources in their target proportions."""
+    return source_mixing.mix_sources(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and the text that they decode to."""
-    return bpe.encode_documents(docs, tokenizer_file(WORD_TOKENIZER))
+    """Each document's token ids, the text that they decode to, and its ``position``, by which the rows are sorted.
+
+    Spark reads files by size, so the order in which they were written is lost and has to be made again.
+    """
+    return bpe.encode_documents(docs.orderBy("position"), tokenizer_file(WORD_TOKENIZER), ("position",))
 
 
 STAGES = [

@@ -155,10 +155,10 @@ class WordEncoder:
         return pc.binary_join(tokens, " ")
 
 
-def encode_documents(docs: DataFrame, definition: bytes) -> DataFrame:
+def encode_documents(docs: DataFrame, definition: bytes, passed_on: tuple[str, ...] = ()) -> DataFrame:
     """Per row of ``docs``: doc_id, ``token_ids`` and ``decoded``, the text that these ids decode to.
 
-    Needs the columns ``doc_id`` and ``text``; others are ignored, whatever their names. A missing text
+    Needs the columns ``doc_id`` and ``text``; of the others, those in ``passed_on`` follow unchanged. Rows keep their order. A missing text
     counts as empty and has no ids and an empty decoded text. Repeated rows stay repeated.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
@@ -169,7 +169,10 @@ def encode_documents(docs: DataFrame, definition: bytes) -> DataFrame:
             encoder = encoder or WordEncoder(shared.value)
             ids = encoder.encode(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), ids, encoder.decode(ids)], names=["doc_id", "token_ids", "decoded"])
+                [batch.column("doc_id"), ids, encoder.decode(ids), *(batch.column(c) for c in passed_on)],
+                names=["doc_id", "token_ids", "decoded", *passed_on])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, token_ids array<int>, decoded string")
+    others = "".join(f", {c} {docs.schema[c].dataType.simpleString()}" for c in passed_on)
+    return (docs.select("doc_id", "text", *passed_on)
+            .mapInArrow(encode, f"doc_id {kind}, token_ids array<int>, decoded string{others}"))
