@@ -2,18 +2,23 @@
 into a lasting folder of its own and returns the final table.
 
 A job that is called again goes on where it stopped: it takes in files that came
-since, and adds nothing for those it has read.
+since, and adds nothing for those it has read. If a file that it has read was
+replaced or removed, it starts afresh in a new folder.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from harvestlake.plans import sqltext as _q
 from harvestlake.plans.tables import read_table
 from harvestlake.session import lasting_dir
+from harvestlake.sources import storage
 from harvestlake.streaming import landing, observations, weather
 from harvestlake.streaming.sources import stream_files
 
@@ -29,43 +34,76 @@ def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return stream_files(spark, folder, pattern, table.schema, max_files_per_trigger=None)
 
 
-def _work(spark: SparkSession, root: str, job: str) -> str:
-    """Where a job keeps its progress and result for the data folder ``root``."""
-    return f"{lasting_dir(spark)}/streams/{job}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+FILES = "path string, size long, changed long"
+
+
+def _files(spark: SparkSession, root: str, name: str) -> set[tuple]:
+    """The table's files as they are now: path, size and time of the last change."""
+    found = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+             .load(f"{root.rstrip('/')}/{name}.parquet"))
+    return {tuple(r) for r in found.select("path", "length", F.unix_micros("modificationTime")).collect()}
+
+
+@contextmanager
+def _work(spark: SparkSession, root: str, job: str, name: str) -> Iterator[str]:
+    """Where a job keeps its progress and result for the table ``name`` of the data folder ``root``.
+
+    The stream itself knows files only by their path. So the files that it may have read are listed beside its
+    progress, before it starts and, for those that came meanwhile, when it has ended.
+    """
+    base = f"{lasting_dir(spark)}/streams/{job}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+    version = 1
+    while storage.path_exists(spark, f"{base}/{version + 1}"):
+        version += 1
+    listed = lambda: f"{base}/{version}/files"
+    known = set()
+    if storage.path_exists(spark, listed()):
+        known = {tuple(r) for r in spark.read.schema(FILES).parquet(listed()).collect()}
+    files = _files(spark, root, name)
+    if not known <= files:
+        version, known = version + 1, set()
+
+    def note(new: set[tuple]) -> None:
+        if new:
+            spark.createDataFrame(sorted(new), FILES).coalesce(1).write.mode("append").parquet(listed())
+
+    note(files - known)
+    yield f"{base}/{version}"
+    note(_files(spark, root, name) - files)
 
 
 def weather_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The weather feed streamed with each reading passed on once."""
-    work = _work(spark, root, "weather-dedup")
-    return weather.dedup_stream(spark, _stream(spark, root, "weather_feed"), f"{work}/out", f"{work}/checkpoint")
+    with _work(spark, root, "weather-dedup", "weather_feed") as work:
+        return weather.dedup_stream(spark, _stream(spark, root, "weather_feed"), f"{work}/out", f"{work}/checkpoint")
 
 
 def weather_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
     """Hourly regional windows of on-time readings from the streamed weather feed."""
-    work = _work(spark, root, "weather-hourly")
-    return weather.hourly_windows_stream(spark, _stream(spark, root, "weather_feed"), f"{work}/out",
-                                         f"{work}/checkpoint")
+    with _work(spark, root, "weather-hourly", "weather_feed") as work:
+        return weather.hourly_windows_stream(spark, _stream(spark, root, "weather_feed"), f"{work}/out",
+                                             f"{work}/checkpoint")
 
 
 def streaming_row_features(spark: SparkSession, root: str) -> DataFrame:
     """Row-level silver features computed as observations arrive."""
-    work = _work(spark, root, "row-features")
-    return observations.row_features_stream(spark, _stream(spark, root, "field_observations"), f"{work}/out",
-                                            f"{work}/checkpoint")
+    with _work(spark, root, "row-features", "field_observations") as work:
+        return observations.row_features_stream(spark, _stream(spark, root, "field_observations"), f"{work}/out",
+                                                f"{work}/checkpoint")
 
 
 def regional_rainfall_stream(spark: SparkSession, root: str) -> DataFrame:
     """Each region's running mean rainfall as observations stream in."""
-    work = _work(spark, root, "regional-rainfall")
-    return observations.regional_rainfall_stream(spark, _stream(spark, root, "field_observations"),
-                                                 f"{work}/out", f"{work}/checkpoint")
+    with _work(spark, root, "regional-rainfall", "field_observations") as work:
+        return observations.regional_rainfall_stream(spark, _stream(spark, root, "field_observations"),
+                                                     f"{work}/out", f"{work}/checkpoint")
 
 
 def bronze_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Landing files ingested continuously into bronze, surviving restarts."""
-    work = _work(spark, root, "bronze-stream")
-    return landing.bronze_stream(spark, _stream(spark, root, "csv_drops"), f"{work}/bronze", f"{work}/rejected",
-                                 f"{work}/checkpoint")
+    with _work(spark, root, "bronze-stream", "csv_drops") as work:
+        return landing.bronze_stream(spark, _stream(spark, root, "csv_drops"), f"{work}/bronze", f"{work}/rejected",
+                                     f"{work}/checkpoint")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -141,3 +141,24 @@ def test_bronze_stream_names_rejected_files(spark, scratch, folder):
     want = sorted(r[0] for r in duck(folder).execute(
         "SELECT file_name FROM (" + layer_jobs.CSV_HEADER_DRIFT_SQL + ") WHERE rejected").fetchall())
     assert got == want and len(got) > 0
+
+
+@pytest.mark.parametrize("parts", [False, True])
+def test_replaced_files_start_afresh_and_added_ones_resume(spark, scratch, parts):
+    def put(name, regions):
+        rows = spark.createDataFrame([(r, 10.0) for r in regions], "Region string, Rainfall_mm double").toPandas()
+        rows.to_parquet(os.path.join(table, name) if parts else table)
+
+    def counts():
+        return {r.Region: r.n for r in jobs.regional_rainfall_stream(spark, scratch).collect()}
+
+    table = os.path.join(scratch, "field_observations.parquet")
+    if parts:
+        os.mkdir(table)
+    put("a.parquet", ["North", "North"])
+    assert counts() == counts() == {"North": 2}
+    if parts:
+        put("b.parquet", ["South"])
+        assert counts() == {"North": 2, "South": 1}
+    put("a.parquet", ["East", "East", "East"])
+    assert counts() == {"East": 3} | ({"South": 1} if parts else {})
