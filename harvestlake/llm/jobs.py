@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlake.llm import (
-    bpe, line_dedup, quality_rules, repeated_passages, secret_scan, simhash, source_mixing, token_counts, toxicity,
+    bpe, byte_bpe, line_dedup, quality_rules, repeated_passages, secret_scan, simhash, source_divergence, source_mixing,
+    token_counts, toxicity, whitening,
 )
 from harvestlake.llm.tables import documents, tokenizer_file
 from harvestlake.session import lasting_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_multi_50k.tiktoken"
 LONGEST_CONTEXT = 4096
 
 
@@ -85,3 +87,20 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The SimHash fingerprint of each document, and the smallest doc_id of its group of near duplicates."""
     return simhash.near_duplicates(documents(spark, root))
+
+
+def divergent_sources(spark: SparkSession, root: str) -> DataFrame:
+    """For each source of a language, its distance from every other source and the terms it overuses most."""
+    return source_divergence.source_divergence(documents(spark, root))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of each embedding."""
+    return whitening.whiten(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def byte_token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of each document's byte-level tokens, and a digest of the bytes that they decode to."""
+    return byte_bpe.encode_documents(documents(spark, root), tokenizer_file(BYTE_TOKENIZER)).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

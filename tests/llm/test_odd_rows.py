@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from harvestlake.llm import (
-    bpe, fingerprints, line_dedup, quality_rules, repeated_passages, secret_scan, simhash, source_mixing, token_counts, toxicity,
+    bpe, byte_bpe, fingerprints, line_dedup, quality_rules, repeated_passages, secret_scan, simhash, source_mixing, token_counts, toxicity,
 )
 from harvestlake.llm.tables import tokenizer_file
 
@@ -19,6 +19,7 @@ OPERATORS = {
     "secrets": lambda d, _: secret_scan.find_secrets(d),
     "repeated passages": lambda d, _: repeated_passages.remove_repeats(d),
     "tokens": lambda d, _: bpe.encode_documents(d, tokenizer_file("word_bpe_49k.json")),
+    "byte tokens": lambda d, _: byte_bpe.encode_documents(d, tokenizer_file("byte_bpe_multi_50k.tiktoken")),
     "token counts": lambda d, folder: token_counts.count_tokens(d, tokenizer_file("piece_bpe_32k.model"), folder),
     "quality": lambda d, _: quality_rules.rate_quality(d),
     "near duplicates": lambda d, _: simhash.near_duplicates(d),
