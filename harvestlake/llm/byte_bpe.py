@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from array import array
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import count
 
 import duckdb
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -36,7 +38,7 @@ PAIR = 1 << 32
 
 ENCODE = """
 WITH RECURSIVE states(word, ids) AS (
-    SELECT word, list(id ORDER BY place) FROM letters GROUP BY word
+    FROM letters
     UNION ALL
     SELECT word, ids[: chosen % $pair - 1] || [(chosen // $pair)::INTEGER] || ids[chosen % $pair + 2 :]
     FROM states JOIN (
@@ -66,10 +68,18 @@ def begins_of(sizes: np.ndarray) -> np.ndarray:
     return np.r_[0, np.cumsum(sizes, dtype=np.int64)]
 
 
-def numbered(values: list) -> tuple[np.ndarray, list]:
-    """For each value the number of its first equal, and the distinct values."""
-    codes, distinct = pd.factorize(np.array([*values, None], dtype=object)[:-1])
-    return codes, list(distinct)
+def counted() -> defaultdict:
+    """Gives each new key the next number."""
+    return defaultdict(count().__next__)
+
+
+def numbered(groups: Iterable[list], numbers: defaultdict) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each value in all groups, and where each group begins (and the last one's end)."""
+    codes, begins = array("q"), array("q", [0])
+    for group in groups:
+        codes.extend(map(numbers.__getitem__, group))
+        begins.append(len(codes))
+    return np.array(codes), np.array(begins)
 
 
 class ByteEncoder:
@@ -95,9 +105,9 @@ class ByteEncoder:
         self.base.unregister("given")
 
     def encode_short(self, words: list[bytes]) -> pa.ListArray:
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        begins = begins_of(np.fromiter(map(len, words), np.int64, len(words)))
         letters = self.letters[np.frombuffer(b"".join(words), np.uint8)]
-        self.load("letters", word=pa.array(np.repeat(np.arange(len(words)), sizes)), place=pa.array(np.arange(len(letters))), id=pa.array(letters))
+        self.load("letters", word=pa.array(range(len(words))), ids=pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(letters)))
         return pa.concat_arrays(self.base.sql(ENCODE, params={"pair": PAIR}).to_arrow_table()["ids"].chunks)
 
     def encode_words(self, words: list[bytes], longest: int = LONGEST_WORD) -> tuple[np.ndarray, np.ndarray]:
@@ -109,11 +119,10 @@ class ByteEncoder:
         """
         step = longest // 2
         cut = [[w] if len(w) <= longest else [w[i : i + longest] for i in range(0, len(w) - step, step)] for w in words]
-        codes, distinct = numbered([part for parts in cut for part in parts])
-        found = self.encode_short(distinct) if distinct else pa.array([], pa.list_(pa.int32()))
+        codes, first = numbered(cut, parts := counted())
+        found = self.encode_short(list(parts)) if parts else pa.array([], pa.list_(pa.int32()))
         ids, begins = found.flatten().to_numpy(), found.offsets.to_numpy().astype(np.int64)
         begins = begins - begins[0]
-        first = begins_of([len(parts) for parts in cut])
         if len(codes) == len(words):
             places, sizes = members(begins, codes)
             return ids[places], begins_of(sizes)
@@ -149,14 +158,12 @@ class ByteEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[pa.BinaryArray, pa.BinaryArray]:
         """Each text's ids as unsigned 32-bit numbers, lowest byte first, and the bytes that they decode to."""
-        found = [RUNS.findall(t or "") for t in texts]
-        run_codes, runs = numbered([run for part in found for run in part])
-        cut = [WORDS.findall(run) for run in runs]
-        word_codes, words = numbered([w for part in cut for w in part])
+        run_codes, first_run = numbered((RUNS.findall(t or "") for t in texts), runs := counted())
+        word_codes, first_word = numbered(map(WORDS.findall, runs), words := counted())
         ids, begins = self.encode_words([w.encode() for w in words])
-        places, each = members(begins_of([len(part) for part in cut]), run_codes)
+        places, each = members(first_word, run_codes)
         in_text = word_codes[places]
-        words_before = begins_of(each)[begins_of([len(part) for part in found])]
+        words_before = begins_of(each)[first_run]
         tokens, each = members(begins, in_text)
         tokens_before = begins_of(each)[words_before]
         packed = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer((4 * tokens_before).astype(np.int32)), pa.py_buffer(ids[tokens].astype("<u4"))])
