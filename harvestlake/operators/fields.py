@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestlake.functions.numeric import utc_year
+from harvestlake.functions.numeric import is_finite_double, utc_year
+from harvestlake.operators.features import attach_group_values
 
 
 def field_yearly_trend(obs: DataFrame, value: str = "Yield_tons_per_hectare") -> DataFrame:
@@ -97,3 +98,34 @@ def registry_mismatch(obs: DataFrame, fields: DataFrame) -> DataFrame:
         F.count_if(soil_diff).alias("n_soil_diff"),
     )
     return per_field.where((F.col("n_region_diff") > 0) | (F.col("n_soil_diff") > 0))
+
+
+def farm_seasons(obs: DataFrame, fields: DataFrame, value: str = "Yield_tons_per_hectare") -> DataFrame:
+    """Per farm and year: how its yields compare with other farms' of the same crop, region and year.
+
+    Observations are added up per field, year and crop before they meet the registry. The mean of a row's peers
+    is what is left of its group's total without its own farm's, so neither rows nor farms are ever paired.
+    Crops are compared trimmed and in lower case; a row without a crop or a registered region has no peers.
+    """
+    both = F.col("Fertilizer_Used") & F.col("Irrigation_Used")
+    known = F.col("Fertilizer_Used").isNotNull() & F.col("Irrigation_Used").isNotNull()
+    crop = F.lower(F.trim("Crop"))
+    by_field = (obs.where(F.col("recorded_at").isNotNull() & is_finite_double(value))
+                .groupBy("field_id", utc_year("recorded_at").alias("year"), F.when(crop != "", crop).alias("crop"))
+                .agg(F.count("*").alias("n"), F.sum(value).alias("total"),
+                     F.count_if(known).alias("n_known"), F.count_if(known & both).alias("n_both")))
+    seasons = by_field.join(fields.select("field_id", "farm_code", "region"), "field_id")
+    farms = seasons.groupBy("farm_code", "year", "region", "crop").agg(
+        *(F.sum(c).alias(c) for c in ("n", "total", "n_known", "n_both")))
+    groups = (farms.where("region IS NOT NULL AND crop IS NOT NULL").groupBy("region", "year", "crop")
+              .agg(F.sum("n").alias("n_group"), F.sum("total").alias("group_total")))
+    farms = attach_group_values(farms, groups, ["region", "year", "crop"])
+    n_peers = F.col("n_group") - F.col("n")
+    gaps = F.when(n_peers > 0, F.col("total") - F.col("n") * (F.col("group_total") - F.col("total")) / n_peers)
+    report = farms.groupBy("farm_code", "year").agg(
+        F.sum("n").alias("n_obs"), F.sum("total").alias("total"), F.sum("n_known").alias("n_known"), F.sum("n_both").alias("n_both"),
+        F.coalesce(F.sum(F.when(n_peers > 0, F.col("n"))), F.lit(0)).alias("n_compared"), F.sum(gaps).alias("gaps"))
+    observed = seasons.groupBy("farm_code", "year").agg(F.count_distinct("field_id").alias("n_fields"))
+    return report.join(observed, ["farm_code", "year"]).select(
+        "farm_code", "year", "n_fields", "n_obs", (F.col("total") / F.col("n_obs")).alias("mean_yield"), "n_compared",
+        (F.col("gaps") / F.col("n_compared")).alias("mean_gap"), F.try_divide("n_both", "n_known").alias("support_share"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestlake.functions.numeric import utc_date
+from harvestlake.functions.numeric import is_finite_double, utc_date
+from harvestlake.operators.features import attach_group_values
 
 DAY_MICROS = 86_400_000_000
 HOUR_MICROS = 3_600_000_000
@@ -190,3 +191,20 @@ def trailing_weather(obs: DataFrame, readings: DataFrame, days: int = 7, obs_reg
         F.when(F.col("__rain_n") > 0, total("__rain")).alias("rain_mm"),
         F.when(F.col("__temp_n") > 0, total("__temp") / F.col("__temp_n")).alias("mean_temp_c"),
     )
+
+
+def station_bias(readings: DataFrame) -> DataFrame:
+    """Per station and region: how much warmer the station reads than the region's others, over ``n_days`` days.
+
+    A station's difference on a day is its mean temperature less the mean of the other stations' means, which is
+    what is left of the region's total without its own; so each station counts once, however many readings it sends.
+    ``stderr_c`` is the standard error of the mean difference ``bias_c``.
+    """
+    days = (readings.where(F.col("region").isNotNull() & is_finite_double("temperature_c"))
+            .groupBy("station_code", "region", utc_date("read_at").alias("day")).agg(F.avg("temperature_c").alias("mean")))
+    regions = days.groupBy("region", "day").agg(F.count("*").alias("stations"), F.sum("mean").alias("total"))
+    others = F.when(F.col("stations") > 1, (F.col("total") - F.col("mean")) / (F.col("stations") - 1))
+    differences = attach_group_values(days, regions, ["region", "day"]).withColumn("difference", F.col("mean") - others)
+    spread = F.when(F.count("difference") > 1, F.stddev_samp("difference") / F.sqrt(F.count("difference")))
+    return differences.groupBy("station_code", "region").agg(
+        F.count("difference").alias("n_days"), F.avg("difference").alias("bias_c"), spread.alias("stderr_c"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestlake.functions.numeric import utc_year
-from harvestlake.operators import features, fields, insights, versions
+from harvestlake.functions.numeric import finite, utc_year
+from harvestlake.operators import features, fields, insights, neighbours, versions
 from harvestlake.plans import sqltext as _q
 from harvestlake.plans.feature_jobs import climate_stress, regional_rainfall
 from harvestlake.plans.tables import field_registry, observations
@@ -288,3 +288,51 @@ SELECT field_id, CAST(year({_q.utc('recorded_at')}) AS INTEGER) AS year, count(*
        avg(deviation) AS mean_rainfall_deviation, avg(Yield_tons_per_hectare) AS mean_yield
 FROM dev WHERE field_id IS NOT NULL AND recorded_at IS NOT NULL GROUP BY 1, 2
 """
+
+
+def farm_season_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each farm's yields per year beside those of other farms with the same crop, region and year."""
+    return fields.farm_seasons(_latest(spark, root), field_registry(spark, root))
+
+
+FARM_SEASON_REPORT_SQL = f"""
+WITH o AS (SELECT f.farm_code, f.region, year({_q.utc('recorded_at')}) AS year, nullif(lower(trim(Crop, ' ')), '') AS crop,
+                  o.field_id, {YIELD} AS y, Fertilizer_Used AND Irrigation_Used AS "both",
+                  Fertilizer_Used IS NOT NULL AND Irrigation_Used IS NOT NULL AS known
+           FROM {_q.LATEST_OBSERVATIONS_SQL} o JOIN fields f ON o.field_id = f.field_id
+           WHERE recorded_at IS NOT NULL AND isfinite({YIELD})),
+     p AS (SELECT a.farm_code, a.region, a.year, a.crop, avg(b.y) AS peers
+           FROM (SELECT DISTINCT farm_code, region, year, crop FROM o) a
+           JOIN o b ON a.region = b.region AND a.year = b.year AND a.crop = b.crop AND a.farm_code <> b.farm_code GROUP BY ALL)
+SELECT o.farm_code, o.year, count(DISTINCT field_id) AS n_fields, count(*) AS n_obs, avg(y) AS mean_yield,
+       count(peers) AS n_compared, avg(y - peers) AS mean_gap, avg(CAST("both" AS INT)) FILTER (WHERE known) AS support_share
+FROM o LEFT JOIN p ON o.farm_code = p.farm_code AND o.region = p.region AND o.year = p.year AND o.crop = p.crop
+GROUP BY o.farm_code, o.year
+"""
+
+
+def field_neighbour_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Each field's mean yield beside that of its ten nearest measured fields."""
+    yields = _latest(spark, root).groupBy("field_id").agg(F.avg(finite(YIELD)).alias("mean_yield")).where("mean_yield IS NOT NULL")
+    places = field_registry(spark, root).where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+    measured = places.select("field_id", "latitude", "longitude").join(yields, "field_id")
+    found = neighbours.nearest_neighbours(measured, "field_id", "mean_yield", 10)
+    near = F.col("neighbours")
+    total = F.aggregate(near, F.lit(0.0), lambda t, x: t + x["value"])
+    return (found.withColumn("neighbour_yield", F.try_divide(total, F.size(near)))
+            .select("field_id", "mean_yield", F.size(near).alias("n_neighbours"), F.try_element_at(near, F.lit(-1))["distance_km"].alias("radius_km"),
+                    "neighbour_yield", (F.col("mean_yield") - F.col("neighbour_yield")).alias("gap")))
+
+
+FIELD_NEIGHBOUR_YIELD_SQL = f"""
+WITH m AS (SELECT f.field_id, radians(latitude) AS lat, radians(longitude) AS lon, avg({YIELD}) AS y
+           FROM fields f JOIN {_q.LATEST_OBSERVATIONS_SQL} o ON f.field_id = o.field_id
+           WHERE isfinite({YIELD}) AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY ALL),
+     d AS (SELECT a.field_id, b.y, 12742 * asin(sqrt(sin((b.lat - a.lat) / 2) ** 2
+                  + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2)) AS km
+           FROM m a JOIN m b ON a.field_id <> b.field_id
+           QUALIFY row_number() OVER (PARTITION BY a.field_id ORDER BY km, b.field_id) <= 10)
+SELECT m.field_id, any_value(m.y) AS mean_yield, count(d.y) AS n_neighbours, max(km) AS radius_km,
+       avg(d.y) AS neighbour_yield, any_value(m.y) - avg(d.y) AS gap
+FROM m LEFT JOIN d ON m.field_id = d.field_id GROUP BY m.field_id
+"""

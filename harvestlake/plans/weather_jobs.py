@@ -72,3 +72,19 @@ FROM o LEFT JOIN r ON r.region = o.Region
   AND r.read_at BETWEEN o.recorded_at - INTERVAL 168 HOUR AND o.recorded_at
 GROUP BY o.obs_id, o.recorded_at, o.Region
 """
+
+
+def weather_station_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Stations whose thermometer reads steadily warmer or colder than the rest of their region."""
+    return weather.station_bias(weather.first_arrivals(weather_feed(spark, root)))
+
+
+WEATHER_STATION_BIAS_SQL = f"""
+WITH d AS (SELECT station_code, region, CAST({_q.utc('read_at')} AS DATE) AS day, avg(temperature_c) AS m
+           FROM {_q.FIRST_ARRIVALS_SQL} WHERE region IS NOT NULL AND isfinite(temperature_c) GROUP BY ALL),
+     g AS (SELECT a.station_code, a.region, any_value(a.m) - avg(b.m) AS gap
+           FROM d a LEFT JOIN d b ON a.region = b.region AND a.day = b.day AND a.station_code <> b.station_code
+           GROUP BY a.station_code, a.region, a.day)
+SELECT station_code, region, count(gap) AS n_days, avg(gap) AS bias_c, stddev_samp(gap) / sqrt(count(gap)) AS stderr_c
+FROM g GROUP BY station_code, region
+"""
