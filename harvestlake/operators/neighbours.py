@@ -35,16 +35,16 @@ def half_chord_squared() -> Column:
 
 
 def first_levels(places: DataFrame) -> DataFrame:
-    """Each place with the ``level`` of the smallest cell that holds at least three places, or 0.
+    """Each place with the ``level`` of cells twice as large as the smallest that holds at least three places, or 0.
 
-    Only cells with fewer places are looked at: their smallest and largest number name all of them.
+    Most places find ten others within the side of such a cell. Only cells with fewer places are looked at: their smallest and largest number name all of them.
     """
     number = F.xxhash64(*PLACE)
     cells = places.select(number.alias("number"), *PLACE, F.explode(F.sequence(F.lit(1), F.lit(SMALLEST_LEVEL))).alias("level"))
     sparse = (cells.select("number", "level", *cells_of(F.col("level"))).groupBy(*CELL)
               .agg(F.count("*").alias("n"), F.min("number").alias("low"), F.max("number").alias("high")).where("n < 3"))
     first = (sparse.select("level", F.explode(F.array("low", "high")).alias("number"))
-             .groupBy("number").agg((F.min("level") - 1).alias("level")))
+             .groupBy("number").agg(F.greatest(F.min("level") - 2, F.lit(0)).alias("level")))
     return (places.select(*PLACE, number.alias("number")).join(first, "number", "left")
             .select(*PLACE, F.coalesce("level", F.lit(SMALLEST_LEVEL)).alias("level")))
 
