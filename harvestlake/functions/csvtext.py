@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from harvestlake.functions.numeric import col
 
 # One field per match, each preceded by a comma (the line gets one in front):
-# a double-quoted field (quotes doubled inside) or a run of characters
-# without a comma. Every match holds its comma, so empty fields are never
-# skipped; possessive quantifiers keep long quoted notes from deep backtracking.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# stretches without quotes and commas, and quoted stretches, in which quotes are
+# doubled. The last one may lack its end. Every match holds its comma, so empty
+# fields are never skipped; possessive quantifiers keep long notes from backtracking.
+QUOTED = r'"((?:[^"]++|"")*+)(?:"|\z)'
+FIELD_PATTERN = rf',((?:[^",]++|{QUOTED})*+)'
 
 # Whole numbers, optionally with a zero fraction (14 and 14.0).
 INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
@@ -46,14 +47,13 @@ def is_blank(text) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Remove enclosing double quotes and undouble inner quotes."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+    """The text without the quotes around its quoted stretches, doubled quotes inside them made one."""
+    plain = F.replace(F.regexp_replace(field, QUOTED, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.contains('"'), plain).otherwise(field)
 
 
 def split_fields(text) -> Column:
-    """Array of the line's fields: commas inside double quotes do not split."""
+    """Array of the line's fields: commas inside double quotes do not split, wherever in a field the quotes begin."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), col(text)), F.lit(FIELD_PATTERN), F.lit(1))
     return F.transform(raw, unquote)
 

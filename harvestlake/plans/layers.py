@@ -22,6 +22,7 @@ from harvestlake.operators import cleaning, columns, features
 from harvestlake.schema import (
     GOLD_COLUMNS, MEASURES, PARTITION_COLUMNS, REQUIRED_COLUMNS, WEATHER_VOCABULARY, YIELD, partitioned_schema,
 )
+from harvestlake.session import new_work_dir
 from harvestlake.sources import landing, storage
 
 
@@ -173,16 +174,20 @@ def build_bronze_from_csv(spark: SparkSession, source: str, root: str, schema: T
                           **options) -> DataFrame:
     """A header CSV file (or folder) -> bronze Parquet plus a CSV copy.
 
-    Types are inferred unless ``schema`` is given (then the header must match
-    it by name). The required columns are checked on the schema before
-    anything is written; a missing path raises ``FileNotFoundError``.
+    Types are inferred unless ``schema`` is given; then the header must have
+    its names in its order. Names are checked before anything is written; a
+    missing path raises ``FileNotFoundError``. The rows are first written
+    to the shared work folder, so a load that fails on the way, such as on one file of
+    a folder, leaves the old layer as it was.
     """
-    if schema is not None:  # a supplied schema says nothing of the file, so its header is read first
-        columns.require_columns(storage.read_csv(spark, source, None, **options), schema.names)
+    if schema is not None and (header := storage.csv_header(spark, source, **options)) != schema.names:
+        raise ValueError(f"the header of {source} is {header}, not {schema.names}")
     raw = storage.read_csv(spark, source, schema, **options)
     columns.require_columns(raw, REQUIRED_COLUMNS)
     bronze_pq, bronze_csv = layer_paths(root, "bronze")
-    storage.write_layer(raw, bronze_pq)
+    staged = new_work_dir(spark, "bronze-load")
+    storage.write_layer(raw, staged)
+    storage.write_layer(storage.read_layer(spark, staged, raw.schema), bronze_pq)
     storage.export_csv_copy(spark, bronze_pq, bronze_csv, raw.schema)
     return storage.read_layer(spark, bronze_pq, raw.schema)
 
@@ -287,18 +292,21 @@ def medallion_refresh(spark: SparkSession, lines: DataFrame, root: str) -> tuple
     finished once ``<layer>/_DONE`` exists (written after its Parquet and
     CSV, with the row count from the Parquet footers), and the run is published by ``<root>/_published/<run id>`` after
     gold. A restart resumes the latest started, unpublished run and redoes
-    only the layers without a marker. Readers take the latest published run
+    only the layers without a marker. The run's first marker holds the version of
+    its input: if the landing files have changed since, a new run starts instead. Readers take the latest published run
     (``current_layer``), so they always see three layers of one run, never a
     mix. Returns the gold rows and the row counts per layer, which must be
     equal.
     """
     published = set(_run_ids(spark, f"{root}/_published"))
-    pending = [r for r in _run_ids(spark, f"{root}/_started") if r not in published]
+    version = storage.input_version(lines)
+    pending = [r for r in _run_ids(spark, f"{root}/_started")
+               if r not in published and storage.read_text_file(spark, f"{root}/_started/{r}") == version]
     if pending:
         run_id = pending[-1]
     else:
         run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        storage.create_text_file(spark, f"{root}/_started/{run_id}")
+        storage.create_text_file(spark, f"{root}/_started/{run_id}", version)
     run_dir = f"{root}/runs/{run_id}"
 
     report: dict = {}
@@ -344,10 +352,13 @@ def current_layer(spark: SparkSession, root: str, layer: str, schema: T.StructTy
 
 def rewrite_partitions(df: DataFrame, path: str, key: str, value: str,
                        partition_by: Sequence[str] = PARTITION_COLUMNS) -> None:
-    """Replace only the folders of ``key = value`` with that value's distinct rows.
+    """Replace only the folder of ``key = value`` with that value's distinct rows.
 
-    Dynamic partition overwrite replaces exactly the partitions the new rows
-    land in; every other partition's files stay as they are.
+    ``key`` is the first partition column. Its folder is replaced whole, so no older folder stays inside it;
+    every other value's files stay as they are.
     """
-    replacement = df.where(F.col(key) == F.lit(value)).distinct()
-    storage.write_layer(replacement, path, partition_by=partition_by, partition_overwrite="dynamic")
+    if partition_by[0] != key:
+        raise ValueError(f"{path} is not partitioned by {key} first")
+    names = df.sparkSession.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    replacement = df.where(F.col(key) == F.lit(value)).distinct().drop(key)
+    storage.write_layer(replacement, f"{path}/{names.getPartitionPathString(key, value)}", partition_by=partition_by[1:])

@@ -128,9 +128,9 @@ GOLD_SQL = (
 
 # ---------------------------------------------------------------- landing files
 
-_FIELDS = "list_transform(regexp_extract_all(',' || {t}, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), " \
-          "lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '\"') AND ends_with(f, '\"') " \
-          "THEN replace(f[2:length(f) - 1], '\"\"', '\"') ELSE f END)"
+_QUOTED = '"((?:[^"]|"")*)(?:"|$)'
+_FIELDS = (f"list_transform(regexp_extract_all(',' || {{t}}, ',((?:[^\",]|{_QUOTED})*)', 1), "
+           f"lambda f: replace(regexp_replace(f, '{_QUOTED}', '\\1', 'g'), '\"\"', '\"'))")
 
 LANDING_TYPES = [
     ("obs_id", "BIGINT"), ("Region", "VARCHAR"), ("Soil_Type", "VARCHAR"), ("Crop", "VARCHAR"),

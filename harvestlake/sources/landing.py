@@ -3,9 +3,9 @@
 A landing table holds one row per physical line (file_name, line_no, line).
 Each file is a header CSV; its header binds values by position to names, so
 files may reorder, add or drop columns. Parsing is pure DataFrame work:
-headers are joined to their data lines (the header table has one row per
-file, so adaptive execution broadcasts it when small), and every field is
-split and typed by built-in expressions.
+headers are attached to their data lines (the header table has one row per
+file and is broadcast after a count, so lines aren't shuffled), and every field
+is split and typed by built-in expressions.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestlake.functions import csvtext as cx
+from harvestlake.operators.features import attach_group_values
 from harvestlake.schema import CSV_TYPES, OBSERVATION_COLUMNS, REQUIRED_COLUMNS
 
 # Columns that can make a line bad: the identifier and the observation columns.
@@ -57,7 +58,7 @@ def _bound_lines(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     stays a small expression per column.
     """
     headers = header_positions(with_missing_required(file_headers(lines), required))
-    bound = data_lines(lines).join(headers, "file_name", "inner")
+    bound = attach_group_values(data_lines(lines), headers, ["file_name"]).where(F.col("header").isNotNull())
     texts = [cx.null_text(cx.field_at("fields", f"__p_{name}")).alias(f"__t_{name}") for name in CSV_TYPES]
     return bound.select("file_name", "line_no", "line", "missing_required",
                         (F.size("fields") != F.size("header")).alias("__count_differs"), *texts)

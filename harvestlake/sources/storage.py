@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that make a layer's CSV copy round-trip exactly: quotes are
@@ -99,6 +100,27 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def input_version(df: DataFrame) -> str:
+    """A text that changes when a file of the table ``df`` is added, replaced or removed.
+
+    For a table read from files it is made from their names, sizes and times, without reading their rows;
+    for any other, from the rows.
+    """
+    try:
+        df = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    except AnalysisException:
+        pass  # not read from files
+    state = df.agg(F.count("*"), F.sum(F.xxhash64(*(F.col(f"`{c}`") for c in df.columns)).cast("decimal(38,0)"))).first()
+    return f"{state[0]} {state[1]}"
+
+
+def csv_header(spark: SparkSession, path: str, **options) -> list[str]:
+    """The column names of a header CSV file, in order; no types are inferred."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"CSV input not found: {path}")
+    return spark.read.options(header="true").options(**options).csv(path).columns
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **options) -> DataFrame:
     """Read header CSV; infer types unless a schema is given.
 

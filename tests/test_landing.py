@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import os
+import random
 import re
 from collections import defaultdict
 
@@ -135,6 +136,40 @@ def test_fields_split_on_commas_outside_quotes(spark):
     assert got == [["a", "b", "c"], ["", "x", ""], ["q,1", "", 'z"y'], [""]]
 
 
+def by_character(line):
+    fields, inside, at = [""], False, 0
+    while at < len(line):
+        if line[at] == '"' and inside and line[at + 1 : at + 2] == '"':
+            fields[-1] += '"'
+            at += 1
+        elif line[at] == '"':
+            inside = not inside
+        elif line[at] == "," and not inside:
+            fields.append("")
+        else:
+            fields[-1] += line[at]
+        at += 1
+    return fields
+
+
+def test_quotes_count_anywhere_in_a_field(spark):
+    pick = random.Random(3)
+    lines = ['a"x,y"z', '"ab"cd', '"open, to the end', '5" pipe,6', "," * 5, '"' * 7, '"' + '""' * 50_000 + '",b', "x" * 100_000 + ",y"]
+    lines += ["".join(pick.choice('ab,",""  é') for _ in range(pick.randrange(14))) for _ in range(2000)]
+    table = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert {r.line: r.fields for r in table.select("line", landing.cx.split_fields("line").alias("fields")).collect()} == {
+        x: by_character(x) for x in lines}
+
+
+def test_headers_are_broadcast(spark):
+    lines = spark.createDataFrame([("f", 1, "N,P,K,Soil_Fertility_Index"), ("f", 2, "1,2,3,4"), ("g", 2, "1,2,3,4")],
+                                  "file_name string, line_no int, line string")
+    rows = landing.parse_landing(lines)
+    assert [r.N for r in rows.collect()] == [1]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_header_with_byte_order_mark_and_reordered_columns(spark):
     # A made-up landing file: BOM, reordered header, extra column, short and long rows, repeated line.
     rows = [

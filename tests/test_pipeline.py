@@ -54,3 +54,20 @@ def test_inferred_types_and_missing_columns(spark, scratch):
     assert not os.path.exists(os.path.join(scratch, "other"))
     with pytest.raises(FileNotFoundError):
         layers.run_pipeline(spark, os.path.join(scratch, "absent.csv"), os.path.join(scratch, "x"))
+
+
+def test_failed_load_leaves_the_old_layer(spark, scratch):
+    source, lake = os.path.join(scratch, "raw"), os.path.join(scratch, "lake")
+    os.mkdir(source)
+    write_golden_csv(os.path.join(source, "a.csv"))
+    old = layers.build_bronze_from_csv(spark, source, lake)
+    schema, rows = old.schema, sorted(map(str, old.collect()))
+    turned = os.path.join(scratch, "turned.csv")
+    with open(os.path.join(source, "a.csv")) as f, open(turned, "w") as g:
+        g.writelines(",".join(reversed(line.strip().split(","))) + "\n" for line in f)
+    with pytest.raises(ValueError, match="header"):
+        layers.build_bronze_from_csv(spark, turned, lake, schema)
+    os.rename(turned, os.path.join(source, "b.csv"))  # now the first file is right and the second is not
+    with pytest.raises(Exception):
+        layers.build_bronze_from_csv(spark, source, lake, schema)
+    assert sorted(map(str, storage.read_layer(spark, layers.layer_paths(lake, "bronze")[0], schema).collect())) == rows

@@ -120,6 +120,38 @@ def test_rewrite_touches_only_one_crop(spark, obs, scratch):
     assert back.where(F.col("Crop") != "Maize").count() == obs.where(F.col("Crop") != "Maize").count()
 
 
+def test_rewrite_leaves_no_older_folder_inside(spark, obs, scratch):
+    path = os.path.join(scratch, "silver")
+    storage.write_layer(obs, path, partition_by=PARTITION_COLUMNS)
+    region = obs.where("Crop = 'Maize' AND Region IS NOT NULL").first().Region
+    layers.rewrite_partitions(obs.where(F.col("Region") == region), path, "Crop", "Maize")
+    back = storage.read_layer(spark, path, partitioned_schema(obs.schema)).where("Crop = 'Maize'")
+    assert [r.Region for r in back.select("Region").distinct().collect()] == [region]
+
+
+def test_changed_input_starts_a_new_run(spark, scratch):
+    lines = spark.read.parquet(os.path.join(scale_dir("sf0.001"), "csv_drops.parquet"))
+    copied = os.path.join(scratch, "drops")
+    lines.write.parquet(copied)
+    old = storage.input_version(spark.read.parquet(copied))
+    assert old == storage.input_version(spark.read.parquet(copied))
+    root, stopped = os.path.join(scratch, "lake"), "0-stopped"
+    storage.create_text_file(spark, os.path.join(root, "_started", stopped), old)
+    bronze = layers.build_bronze(spark, lines, os.path.join(root, "runs", stopped)).count()
+    storage.create_text_file(spark, os.path.join(root, "runs", stopped, "bronze", "_DONE"), '{"rows": %d}' % bronze)
+    lines.unionAll(lines).write.mode("overwrite").parquet(copied)
+    changed = spark.read.parquet(copied)
+    assert storage.input_version(changed) != old
+    gold, counts = layers.medallion_refresh(spark, changed, root)
+    assert gold.count() == counts["bronze"] == 2 * bronze and layers.published_run(spark, root) != stopped
+
+
+def test_version_of_rows_that_come_from_no_file(spark):
+    table = lambda *rows: spark.createDataFrame([(r,) for r in rows], "line string")
+    assert storage.input_version(table("a", "b")) == storage.input_version(table("b", "a"))
+    assert len({storage.input_version(table(*rows)) for rows in (["a"], ["b"], ["a", "a"], [])}) == 4
+
+
 def test_medallion_refresh_resumes_unfinished_layers(spark, scratch):
     lines = spark.read.parquet(os.path.join(scale_dir("sf0.001"), "csv_drops.parquet"))
     root = os.path.join(scratch, "lake")
@@ -128,7 +160,7 @@ def test_medallion_refresh_resumes_unfinished_layers(spark, scratch):
     first_run = layers.published_run(spark, root)
     # A stop after bronze: a newer run was started and only its bronze finished.
     resumed = "99999999999999999999-resumed"
-    storage.create_text_file(spark, os.path.join(root, "_started", resumed))
+    storage.create_text_file(spark, os.path.join(root, "_started", resumed), storage.input_version(lines))
     run_dir = os.path.join(root, "runs", resumed)
     layers.build_bronze(spark, lines, run_dir)
     storage.create_text_file(spark, os.path.join(run_dir, "bronze", "_DONE"), '{"rows": %d}' % counts["bronze"])
