@@ -5,7 +5,9 @@ unharmed in every line within that distance. So each line is found by its own
 segments and looks for lines of its length, or shorter by up to the allowed
 edits, by those of its substrings that can stand for one of their segments.
 Lines that meet are compared by edit distance within a band around the diagonal,
-a whole column of the band in one machine word.
+a whole column of the band in one machine word. Only groups of similar lines are
+wanted: all lines that share a segment are first compared with two of them, and
+then only lines that are still in different groups.
 """
 
 from __future__ import annotations
@@ -14,37 +16,40 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestlake.llm.groups import connected_groups
 from harvestlake.llm.tables import row_key, saved, text_or_empty
 
-MOST_EDITS = 1
+MOST_EDITS = 2
+CHARACTERS_PER_EDIT = 40
 SHORTEST_LINE = 20
-BROADCAST_PAIRS = 1_000_000
-OWN, SOUGHT = 1, 2
+BROADCAST_LINES = 1_000_000
 
 
-def segment_keys(line: Column, most_edits: int) -> Column:
-    """The hashes by which a line is found (role OWN), by which it looks for others (SOUGHT), or both, as an array.
+def edits_allowed(length: Column, most_edits: int, characters_per_edit: int) -> Column:
+    """One edit for every so many characters, but at least one and at most ``most_edits``."""
+    return F.least(F.greatest(F.floor(length / characters_per_edit), F.lit(1)), F.lit(most_edits))
+
+
+def segment_keys(line: Column, most_edits: int, characters_per_edit: int) -> tuple[Column, Column]:
+    """The hashes by which a line is found, and further ones by which it looks for others, as arrays.
 
     For a line longer by d than one that it looks for, segment i (from 0) of the shorter can only begin within i
-    places of where it does in the longer, and within (most_edits - i) of there when counted from the end.
+    places of where it does in the longer, and within (edits - i) of there when counted from the end.
     """
-    pieces, length, roles = most_edits + 1, F.length(line), {}
-    for shorter in range(pieces):
-        for i in range(pieces):
-            low = max(-i, shorter - (most_edits - i))
-            for shift in range(low, min(i, shorter + most_edits - i) + 1):
-                roles[shorter, i, shift] = SOUGHT | (OWN if shorter == shift == 0 else 0)
-    keys = []
-    for (shorter, i, shift), role in roles.items():
-        whole = length - shorter
-        begin, end = (F.floor(whole * F.lit(j) / pieces).cast("int") for j in (i, i + 1))
-        key = F.xxhash64(F.lit(i), whole, F.substring(line, begin + 1 + shift, end - begin))
-        keys.append(F.struct(key.alias("key"), F.lit(role).alias("role"), F.lit(shorter).alias("shorter")))
-    return F.array(*keys)
+    own, sought = [], []
+    for edits in range(1, most_edits + 1):
+        for shorter in range(edits + 1):
+            whole = F.length(line) - shorter
+            fits = edits_allowed(whole, most_edits, characters_per_edit) == edits
+            for i in range(edits + 1):
+                begin, end = (F.floor(whole * F.lit(j) / (edits + 1)).cast("int") for j in (i, i + 1))
+                for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
+                    key = F.xxhash64(F.lit(i), whole, F.substring(line, begin + 1 + shift, end - begin))
+                    (own if shorter == shift == 0 else sought).append(F.when(fits, key))
+    return F.array_compact(F.array(*own)), F.array_compact(F.array(*sought))
 
 
 def padded(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -90,62 +95,88 @@ def within_distance(a: list[str], b: list[str], most_edits: int) -> np.ndarray:
     return (distance <= most_edits) & (np.abs(rows - columns) <= most_edits)
 
 
-def verify(most_edits: int):
+def verify(most_edits: int, characters_per_edit: int):
+    """Keeps the pairs whose lines are no further apart than the shorter one allows."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (batch.column(c).to_pylist() for c in ("a_line", "b_line"))
-            order = sorted(range(len(a)), key=lambda i: len(a[i]))
-            close, start = np.zeros(len(a), bool), 0
+            shorter = np.fromiter((min(len(x), len(y)) for x, y in zip(a, b)), np.int64, len(a))
+            allowed = np.clip(shorter // characters_per_edit, 1, most_edits)
+            order, close, start = np.lexsort((shorter, allowed)), np.zeros(len(a), bool), 0
             while start < len(order):  # as many pairs at once as fit in a few million characters
-                stop = start + 1
-                while stop < len(order) and (stop - start) * len(a[order[stop]]) < 4_000_000:
+                stop, edits = start + 1, int(allowed[order[start]])
+                while stop < len(order) and allowed[order[stop]] == edits and (stop - start) * shorter[order[stop]] < 4_000_000:
                     stop += 1
                 part = order[start:stop]
-                close[part] = within_distance([a[i] for i in part], [b[i] for i in part], most_edits)
+                close[part] = within_distance([a[i] for i in part], [b[i] for i in part], edits)
                 start = stop
             yield batch.select(["a", "b"]).filter(pa.array(close))
     return check
 
 
-def similar_lines(lines: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
-    """All pairs ``a`` < ``b`` of different lines (by ``id``) that are at most ``most_edits`` apart.
+def similar_lines(lines: DataFrame, most_edits: int = MOST_EDITS, characters_per_edit: int = CHARACTERS_PER_EDIT) -> DataFrame:
+    """Groups of lines that are within the allowed edits of each other, directly or through other lines.
 
-    ``lines`` has ``id``, the line's xxhash64, and ``line``; a line may come up any number of times.
+    ``lines`` has ``line`` and its hashes ``id`` and ``check``; a line may come up any number of times. Each
+    line of a group of two or more has a row with its ``id``, its ``check`` and the smallest id of the group as ``root``.
     """
-    keyed = (lines.groupBy("id").agg(F.any_value(segment_keys(F.col("line"), most_edits)).alias("keys"))
-             .select("id", F.inline("keys")))
-    own = keyed.where(F.col("role").bitwiseAND(OWN) > 0).select("key", F.col("id").alias("a"))
-    sought = keyed.where(F.col("role").bitwiseAND(SOUGHT) > 0).select("key", F.col("id").alias("b"), "shorter")
-    # Lines of equal length would find each other twice.
-    pairs = saved(own.join(sought, "key").where("a < b or shorter > 0")
-                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    if pairs.count() <= BROADCAST_PAIRS:
+    own, sought = segment_keys(F.col("line"), most_edits, characters_per_edit)
+    keys = lines.groupBy("id").agg(F.any_value(own).alias("own"), F.any_value(sought).alias("sought"))
+    keyed = keys.select("id", F.lit(True).alias("own"), F.explode("own").alias("key")).union(
+        keys.select("id", F.lit(False), F.explode("sought")))
+    here, found = Window.partitionBy("key"), F.when(F.col("own"), F.col("id"))
+    met = saved(keyed.select("key", "id", "own", F.min(found).over(here).alias("low"), F.max(found).over(here).alias("high"),
+                             (F.min("id").over(here) < F.max("id").over(here)).alias("shared"))
+                .where("shared AND low IS NOT NULL").drop("shared"), "shared-segments")
+    wanted = saved(met.select("id").distinct(), "shared-lines")
+    if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)  # else all lines move to where the wanted ids are
-    texts = saved(lines.join(wanted, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("line")), "paired-lines")
-    named = lambda side: texts.select(F.col("id").alias(side), F.col("line").alias(f"{side}_line"))
-    return pairs.join(named("a"), "a").join(named("b"), "b").mapInArrow(verify(most_edits), "a long, b long")
-
-
-def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, shortest: int = SHORTEST_LINE) -> DataFrame:
+    texts = saved(lines.join(wanted, "id", "left_semi").groupBy("id").agg(F.min_by(F.struct("check", "line"), "check").alias("one"))
+                  .select("id", "one.*"), "shared-texts")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        named = lambda side: texts.select(F.col("id").alias(side), F.col("line").alias(f"{side}_line"))
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
+        return saved(pairs.join(named("a"), "a").join(named("b"), "b")
+                     .mapInArrow(verify(most_edits, characters_per_edit), "a long, b long"), "similar-lines")
+
+    links = linked(met.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")))
+    roots = connected_groups(links)
+    # Every line that shares a segment was compared with the lowest and the highest; the others may still be near each other.
+    grouped = met.join(roots.withColumnRenamed("item", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    apart = saved(grouped.withColumn("apart", F.min("root").over(here) < F.max("root").over(here))
+                  .where("apart AND id <> low AND id <> high").select("key", "id", "own", "root"), "separate-lines")
+    left = apart.where("own").select("key", F.col("id").alias("a"), F.col("root").alias("a_root"))
+    right = apart.select("key", F.col("id").alias("b"), F.col("root").alias("b_root"))
+    more = linked(left.join(right, "key").where("a_root <> b_root").select("a", "b"))
+    if not more.isEmpty():
+        roots = connected_groups(links.union(more))
+    members = roots.select(F.col("item").alias("id"), "root").union(roots.select("root", "root").distinct())
+    return members.join(texts.select("id", "check"), "id")
+
+
+def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, shortest: int = SHORTEST_LINE,
+                   characters_per_edit: int = CHARACTERS_PER_EDIT) -> DataFrame:
     """For each distinct document with such lines: its ``key``, and the numbers (from 0) of ``repeated`` lines.
 
-    Lines at most ``most_edits`` apart, directly or through other lines, are one; all but its first occurrence,
-    by doc_id and line number, are repeated. Lines shorter than ``shortest`` characters only repeat exact copies:
-    they are too short to tell an edited copy from chance. Blank lines never are repeated. Lines end at line feeds.
+    Lines within the allowed edits (see ``edits_allowed``; the shorter line counts), directly or through other lines,
+    are one; all but its first occurrence, by doc_id and line number, are repeated. Lines shorter than ``shortest``
+    characters only repeat exact copies: they are too short to tell an edited copy from chance. Blank lines never are
+    repeated. Lines end at line feeds. Two hashes, of 128 bits together, tell lines apart.
     """
     split = F.posexplode(F.split(text_or_empty(), "\n", -1)).alias("number", "line")
-    lines = (docs.select(F.col("doc_id"), row_key().alias("key"), split)
-             .where(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line")))
+    lines = (docs.select(F.col("doc_id"), row_key().alias("key"), split).where(F.col("line").rlike(r"\S"))
+             .withColumn("id", F.xxhash64("line")).withColumn("check", F.xxhash64(F.length("line"), "line")))
     long = lines.where(F.length("line") >= max(shortest, most_edits + 1))
-    roots = connected_groups(similar_lines(long.select("id", "line"), most_edits))
+    similar = similar_lines(long.select("id", "check", "line"), most_edits, characters_per_edit)
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "number")
-    places = saved(lines.select("id", place.alias("place")), "line-places")
-    classes = (places.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-               .join(roots.withColumnRenamed("item", "id"), "id", "left").withColumn("root", F.coalesce("root", "id")))
-    firsts = classes.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("n")).where("n > 1")
-    repeated = classes.select("id", "root").join(firsts, "root").select("id", "first")
-    return (places.join(repeated, "id").where("place <> first").groupBy("place.key")
+    places = saved(lines.select("id", "check", place.alias("place")), "line-places")
+    # A line without similar ones is a group of its own, named by both hashes.
+    classes = (places.groupBy("id", "check").agg(F.min("place").alias("first"), F.count("*").alias("n")).join(similar, ["id", "check"], "left")
+               .withColumn("alone", F.when(F.col("root").isNull(), F.col("check")).otherwise(0)).withColumn("root", F.coalesce("root", "id")))
+    firsts = classes.groupBy("root", "alone").agg(F.min("first").alias("first"), F.sum("n").alias("n")).where("n > 1")
+    repeated = classes.select("id", "check", "root", "alone").join(firsts, ["root", "alone"]).select("id", "check", "first")
+    return (places.join(repeated, ["id", "check"]).where("place <> first").groupBy("place.key")
             .agg(F.array_sort(F.collect_set("place.number")).alias("repeated")))
 
 
