@@ -16,40 +16,63 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestlake.llm.groups import connected_groups
-from harvestlake.llm.tables import row_key, saved, text_or_empty
+from harvestlake.llm.tables import in_pieces, row_key, saved, text_or_empty
 
 MOST_EDITS = 2
 CHARACTERS_PER_EDIT = 40
+CLOSE = 20
 SHORTEST_LINE = 20
 BROADCAST_LINES = 1_000_000
+NEVER = 1 << 40  # characters for a further edit
+WIDEST_BAND = 31  # to each side of the diagonal, so that a column of the band fits in one machine word
+NARROW_BAND = 8
+ODD = 0x9E3779B97F4A7C15
 
 
-def edits_allowed(length: Column, most_edits: int, characters_per_edit: int) -> Column:
+def sure_edits(lengths: np.ndarray, most_edits: int, characters_per_edit: int) -> np.ndarray:
     """One edit for every so many characters, but at least one and at most ``most_edits``."""
-    return F.least(F.greatest(F.floor(length / characters_per_edit), F.lit(1)), F.lit(most_edits))
+    return np.clip(lengths // characters_per_edit, 1, most_edits)
 
 
-def segment_keys(line: Column, most_edits: int, characters_per_edit: int) -> tuple[Column, Column]:
-    """The hashes by which a line is found, and further ones by which it looks for others, as arrays.
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers, as 64-bit numbers that wrap around."""
+    return np.cumprod(np.r_[1, np.full(n - 1, base, np.uint64)].astype(np.uint64), dtype=np.uint64)
+
+
+def segment_keys(most_edits: int, characters_per_edit: int):
+    """For lines with their ``id``: the hashes by which a line is found (``own``), and those by which it looks for others.
 
     For a line longer by d than one that it looks for, segment i (from 0) of the shorter can only begin within i
-    places of where it does in the longer, and within (edits - i) of there when counted from the end.
+    places of where it does in the longer, and within (edits - i) of there when counted from the end. The hash of any
+    stretch of characters is the difference of two running sums.
     """
-    own, sought = [], []
-    for edits in range(1, most_edits + 1):
-        for shorter in range(edits + 1):
-            whole = F.length(line) - shorter
-            fits = edits_allowed(whole, most_edits, characters_per_edit) == edits
-            for i in range(edits + 1):
-                begin, end = (F.floor(whole * F.lit(j) / (edits + 1)).cast("int") for j in (i, i + 1))
-                for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                    key = F.xxhash64(F.lit(i), whole, F.substring(line, begin + 1 + shift, end - begin))
-                    (own if shorter == shift == 0 else sought).append(F.when(fits, key))
-    return F.array_compact(F.array(*own)), F.array_compact(F.array(*sought))
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches, "line", 4 << 20):
+            ids, first = np.unique(batch.column("id").to_numpy(), return_index=True)
+            lines = batch.column("line").take(pa.array(first)).to_pylist()
+            lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+            starts = np.cumsum(lengths) - lengths
+            letters = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
+            sums = np.r_[np.uint64(0), np.cumsum(letters * powers(ODD, len(letters)), dtype=np.uint64)]
+            back = powers(pow(ODD, -1, 1 << 64), len(letters) + 1)
+            found = []
+            for edits in range(1, most_edits + 1):
+                for shorter in range(edits + 1):
+                    fits = np.flatnonzero(sure_edits(lengths - shorter, most_edits, characters_per_edit) == edits)
+                    whole = lengths[fits] - shorter
+                    for i in range(edits + 1):
+                        begin, end = (whole * j // (edits + 1) + starts[fits] for j in (i, i + 1))
+                        for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
+                            key = (sums[end + shift] - sums[begin + shift]) * back[begin + shift]
+                            key = (key ^ key >> np.uint64(32)) * np.uint64(ODD) + (whole * (most_edits + 1) + i).astype(np.uint64)
+                            key = (key ^ key >> np.uint64(29)) * np.uint64(ODD)
+                            found.append((key.view(np.int64), ids[fits], np.full(len(fits), shorter == shift == 0)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["key", "id", "own"])
+    return keys
 
 
 def padded(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -95,72 +118,84 @@ def within_distance(a: list[str], b: list[str], most_edits: int) -> np.ndarray:
     return (distance <= most_edits) & (np.abs(rows - columns) <= most_edits)
 
 
-def verify(most_edits: int, characters_per_edit: int):
-    """Keeps the pairs whose lines are no further apart than the shorter one allows."""
+def verify(most_edits: int, characters_per_edit: int, close: int):
+    """Keeps the pairs whose lines are near each other, by the shorter one's length."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (batch.column(c).to_pylist() for c in ("a_line", "b_line"))
             shorter = np.fromiter((min(len(x), len(y)) for x, y in zip(a, b)), np.int64, len(a))
-            allowed = np.clip(shorter // characters_per_edit, 1, most_edits)
-            order, close, start = np.lexsort((shorter, allowed)), np.zeros(len(a), bool), 0
+            allowed = np.maximum(sure_edits(shorter, most_edits, characters_per_edit), np.minimum(shorter // close, WIDEST_BAND))
+            order, near, start = np.lexsort((shorter, allowed)), np.zeros(len(a), bool), 0
             while start < len(order):  # as many pairs at once as fit in a few million characters
                 stop, edits = start + 1, int(allowed[order[start]])
                 while stop < len(order) and allowed[order[stop]] == edits and (stop - start) * shorter[order[stop]] < 4_000_000:
                     stop += 1
                 part = order[start:stop]
-                close[part] = within_distance([a[i] for i in part], [b[i] for i in part], edits)
+                for band in sorted({min(edits, NARROW_BAND), edits}):  # a narrow band is fast and mostly enough
+                    part = part[~near[part]]
+                    near[part] = within_distance([a[i] for i in part], [b[i] for i in part], band)
                 start = stop
-            yield batch.select(["a", "b"]).filter(pa.array(close))
+            yield batch.select(["a", "b"]).filter(pa.array(near))
     return check
 
 
-def similar_lines(lines: DataFrame, most_edits: int = MOST_EDITS, characters_per_edit: int = CHARACTERS_PER_EDIT) -> DataFrame:
-    """Groups of lines that are within the allowed edits of each other, directly or through other lines.
+def similar_lines(lines: DataFrame, most_edits: int = MOST_EDITS, characters_per_edit: int = CHARACTERS_PER_EDIT,
+                  close: int = CLOSE) -> DataFrame:
+    """Groups of lines that are near each other, directly or through other lines.
+
+    Lines are found for sure if no more than ``most_edits`` apart, or fewer for short ones: one for every
+    ``characters_per_edit`` characters of the shorter line, but at least one. Of many lines that share a segment, the
+    first ones compared take in those with up to one edit for every ``close`` characters.
 
     ``lines`` has ``line`` and its hashes ``id`` and ``check``; a line may come up any number of times. Each
     line of a group of two or more has a row with its ``id``, its ``check`` and the smallest id of the group as ``root``.
     """
-    own, sought = segment_keys(F.col("line"), most_edits, characters_per_edit)
-    keys = lines.groupBy("id").agg(F.any_value(own).alias("own"), F.any_value(sought).alias("sought"))
-    keyed = keys.select("id", F.lit(True).alias("own"), F.explode("own").alias("key")).union(
-        keys.select("id", F.lit(False), F.explode("sought")))
-    here, found = Window.partitionBy("key"), F.when(F.col("own"), F.col("id"))
-    met = saved(keyed.select("key", "id", "own", F.min(found).over(here).alias("low"), F.max(found).over(here).alias("high"),
-                             (F.min("id").over(here) < F.max("id").over(here)).alias("shared"))
-                .where("shared AND low IS NOT NULL").drop("shared"), "shared-segments")
+    keyed = lines.select("id", "line").mapInArrow(segment_keys(most_edits, characters_per_edit), "key long, id long, own boolean")
+    here = Window.partitionBy("key")
+
+    def meeting(rows: DataFrame, purpose: str) -> DataFrame:
+        """Rows of segments that lines of different groups share, with the lowest and highest line found by each."""
+        ends = F.array(*(end(F.when(F.col("own"), F.struct("id", "root"))).over(here) for end in (F.min, F.max)))
+        apart = F.min("root").over(here) < F.max("root").over(here)
+        return saved(rows.select("key", "id", "own", "root", ends.alias("ends"), apart.alias("apart"))
+                     .where("apart AND ends[0] IS NOT NULL"), purpose)
+
+    met = meeting(keyed.withColumn("root", F.col("id")), "shared-segments")
     wanted = saved(met.select("id").distinct(), "shared-lines")
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)  # else all lines move to where the wanted ids are
     texts = saved(lines.join(wanted, "id", "left_semi").groupBy("id").agg(F.min_by(F.struct("check", "line"), "check").alias("one"))
                   .select("id", "one.*"), "shared-texts")
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame, close: int) -> DataFrame:
         named = lambda side: texts.select(F.col("id").alias(side), F.col("line").alias(f"{side}_line"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
         return saved(pairs.join(named("a"), "a").join(named("b"), "b")
-                     .mapInArrow(verify(most_edits, characters_per_edit), "a long, b long"), "similar-lines")
-
-    links = linked(met.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")))
-    roots = connected_groups(links)
-    # Every line that shares a segment was compared with the lowest and the highest; the others may still be near each other.
-    grouped = met.join(roots.withColumnRenamed("item", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    apart = saved(grouped.withColumn("apart", F.min("root").over(here) < F.max("root").over(here))
-                  .where("apart AND id <> low AND id <> high").select("key", "id", "own", "root"), "separate-lines")
-    left = apart.where("own").select("key", F.col("id").alias("a"), F.col("root").alias("a_root"))
-    right = apart.select("key", F.col("id").alias("b"), F.col("root").alias("b_root"))
-    more = linked(left.join(right, "key").where("a_root <> b_root").select("a", "b"))
+                     .mapInArrow(verify(most_edits, characters_per_edit, close), "a long, b long"), "similar-lines")
+
+    links = None
+    for _ in range(2):
+        new = linked(met.select("root", F.col("id").alias("a"), F.explode("ends").alias("end")).where("root <> end.root")
+                     .select("a", F.col("end.id").alias("b")), close)
+        links = new if links is None else links.union(new)
+        roots = connected_groups(links)
+        # The lowest and the highest are done: all lines that share the segment were compared with them.
+        others = met.where("id <> ends[0].id AND id <> ends[1].id").select("key", "id", "own")
+        others = others.join(roots.withColumnRenamed("item", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+        met = meeting(others, "separate-lines")
+    left = met.where("own").select("key", F.col("id").alias("a"), F.col("root").alias("a_root"))
+    right = met.select("key", F.col("id").alias("b"), F.col("root").alias("b_root"))
+    more = linked(left.join(right, "key").where("a_root <> b_root").select("a", "b"), NEVER)
     if not more.isEmpty():
         roots = connected_groups(links.union(more))
     members = roots.select(F.col("item").alias("id"), "root").union(roots.select("root", "root").distinct())
     return members.join(texts.select("id", "check"), "id")
 
 
-def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, shortest: int = SHORTEST_LINE,
-                   characters_per_edit: int = CHARACTERS_PER_EDIT) -> DataFrame:
+def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, shortest: int = SHORTEST_LINE) -> DataFrame:
     """For each distinct document with such lines: its ``key``, and the numbers (from 0) of ``repeated`` lines.
 
-    Lines within the allowed edits (see ``edits_allowed``; the shorter line counts), directly or through other lines,
-    are one; all but its first occurrence, by doc_id and line number, are repeated. Lines shorter than ``shortest``
+    Lines near each other (see ``similar_lines``), directly or through other lines, are one; all but its first occurrence, by doc_id and line number, are repeated. Lines shorter than ``shortest``
     characters only repeat exact copies: they are too short to tell an edited copy from chance. Blank lines never are
     repeated. Lines end at line feeds. Two hashes, of 128 bits together, tell lines apart.
     """
@@ -168,7 +203,7 @@ def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, shortest: int
     lines = (docs.select(F.col("doc_id"), row_key().alias("key"), split).where(F.col("line").rlike(r"\S"))
              .withColumn("id", F.xxhash64("line")).withColumn("check", F.xxhash64(F.length("line"), "line")))
     long = lines.where(F.length("line") >= max(shortest, most_edits + 1))
-    similar = similar_lines(long.select("id", "check", "line"), most_edits, characters_per_edit)
+    similar = similar_lines(long.select("id", "check", "line"), most_edits)
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "number")
     places = saved(lines.select("id", "check", place.alias("place")), "line-places")
     # A line without similar ones is a group of its own, named by both hashes.
