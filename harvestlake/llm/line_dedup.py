@@ -76,12 +76,12 @@ def segment_keys(most_edits: int, characters_per_edit: int):
 
 
 def padded(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' code points as columns of a table, and their lengths."""
+    """The texts' code points, each raised by one, as columns of a table filled up with zeros, and their lengths."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     table = np.zeros((int(lengths.max(initial=0)), len(texts)), np.uint32)
     row = np.repeat(np.arange(len(texts)), lengths)
     table[np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths), row] = np.frombuffer(
-        "".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+        "".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32) + 1
     return table, lengths
 
 
@@ -94,16 +94,16 @@ def within_distance(a: list[str], b: list[str], most_edits: int) -> np.ndarray:
     first, rows = padded(a)
     second, columns = padded(b)
     width = 2 * most_edits + 1
+    around = np.zeros((max(len(first), len(second)) + width, len(a)), np.uint32)
+    around[most_edits : most_edits + len(first)] = first
     band = (1 << width) - 1
     up = np.full(len(a), band & ~((1 << most_edits) - 1), np.int64)  # a row has one more edit than that above
     down = np.zeros(len(a), np.int64)  # or one less
     distance = np.full(len(a), most_edits, np.int64)  # in the band's last row, then in the last row of ``a``
     for j in range(1, len(second) + 1):
         equal = np.zeros(len(a), np.int64)
-        for t in range(width):
-            row = j - most_edits + t
-            if 1 <= row <= len(first):
-                equal |= ((first[row - 1] == second[j - 1]) & (row <= rows)).astype(np.int64) << t
+        for k, byte in enumerate(np.packbits(around[j - 1 : j - 1 + width] == second[j - 1], 0, "little")):
+            equal |= byte.astype(np.int64) << 8 * k
         level = ((((equal & up) + up) ^ up) | equal | down) & band
         right_up, right_down = (down | ~(level | up)) & band, level & up
         at = rows - j + most_edits  # the last row's place in the band
