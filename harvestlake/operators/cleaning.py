@@ -12,7 +12,9 @@ from pyspark.sql import types as T
 from harvestlake.functions.features import flag_to_int, unit_convert
 from harvestlake.functions.numeric import r2
 from harvestlake.operators.columns import numeric_columns
+from harvestlake.operators.features import attach_group_values
 from harvestlake.operators.profiling import column_means
+from harvestlake.session import checkpoint_dir
 
 
 def fill_values(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -80,3 +82,24 @@ def flags_to_int(df: DataFrame, columns: Sequence[str], strict: bool = False) ->
     """Turn flag columns into 0, 1 or NULL in place (see ``flag_to_int``)."""
     present = [c for c in columns if c in df.columns]
     return df.withColumns({c: flag_to_int(c, strict) for c in present}) if present else df
+
+
+def standardise_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each label in place by the spelling most rows have among those equal when trimmed and in lower case.
+
+    Ties go to the spelling that comes first by code points; blank labels become NULL. All columns' spellings are
+    counted in one pass and joined back as small tables.
+    """
+    trimmed = {c: F.when(F.trim(c) != "", F.trim(c)) for c in columns}
+    labels = F.explode(F.array(*(F.struct(F.lit(c).alias("column"), trimmed[c].alias("label")) for c in columns)))
+    counts = df.select(labels.alias("found")).select("found.*").where("label IS NOT NULL").groupBy("column", "label").count()
+    usual = F.min_by("label", F.struct((-F.col("count")).alias("fewest"), "label"))
+    checkpoint_dir(df.sparkSession)  # names the shared folder if nobody has yet
+    spellings = counts.groupBy("column", F.lower("label").alias("__variant")).agg(usual.alias("__usual")).checkpoint()
+    n = spellings.count()
+    order = df.columns
+    for c in columns:
+        table = spellings.where(F.col("column") == c).drop("column")
+        df = attach_group_values(df.withColumn("__variant", F.lower(trimmed[c])), table, ["__variant"], n)
+        df = df.withColumn(c, F.col("__usual")).drop("__variant", "__usual")
+    return df.select(*order)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from harvestlake.functions.numeric import is_finite_double, utc_date
 from harvestlake.operators.features import attach_group_values
+from harvestlake.operators.timelines import DAY_MICROS, HOUR_MICROS, attach_latest, attach_totals
 
-DAY_MICROS = 86_400_000_000
-HOUR_MICROS = 3_600_000_000
 
 
 def first_arrivals(feed: DataFrame, key: str = "reading_id", arrival: str = "arrived_at") -> DataFrame:
@@ -42,50 +41,21 @@ def asof_latest_reading(obs: DataFrame, readings: DataFrame, obs_region: str = "
     """Attach to each observation the latest reading of its region within the lookback.
 
     The match has the greatest read_at with obs_time - lookback <= read_at <=
-    obs_time, ties to the smallest reading_id. Rows are partitioned by (region,
-    UTC day), so one region's data never lands in one task. Each day's
-    partition also receives the previous day's last reading, the only earlier
-    reading that can lie within a 24-hour lookback; a running ``last`` over
-    the partition then finds the match without pairing observations and
-    readings. Every observation appears once; unmatched ones get NULLs.
+    obs_time, ties to the smallest reading_id. Every observation appears once;
+    unmatched ones, and those without a region or time, get NULLs.
     """
-    if lookback_hours > 24:
-        raise ValueError("the day-partitioned as-of match supports lookbacks up to 24 hours")
     reading_cols = ["reading_id", "read_at", "temperature_c", "rainfall_mm"]
-    rd = readings.where(F.col("region").isNotNull()).select(
-        F.col("region").alias("__region"), *reading_cols)
-    rd = rd.withColumn("__day", _epoch_bucket("read_at", DAY_MICROS))
-    reading = F.struct(*reading_cols)
-
-    # The latest reading of each (region, day): greatest read_at, then smallest id.
-    day_last = (rd.groupBy("__region", "__day")
-                .agg(F.max_by(reading, F.struct(F.col("read_at"), -F.col("reading_id"))).alias("__r"))
-                .select("__region", (F.col("__day") + 1).alias("__day"), "__r"))
-
-    def as_events(df, kind, reading_col, ts_col, obs_cols):
-        return df.select("__region", "__day", F.col(ts_col).alias("__ts"), F.lit(kind).alias("__kind"),
-                         reading_col.alias("__r"), *obs_cols)
-
-    obs_cols = ["obs_id", obs_time, obs_region]
-    none_obs = [F.lit(None).cast("bigint").alias("obs_id"), F.lit(None).cast("timestamp").alias(obs_time),
-                F.lit(None).cast("string").alias(obs_region)]
-    matchable = obs.where(F.col(obs_region).isNotNull() & F.col(obs_time).isNotNull())
-    ob = matchable.select(F.col(obs_region).alias("__region"), _epoch_bucket(obs_time, DAY_MICROS).alias("__day"),
-                          *obs_cols)
-    events = (as_events(day_last, 0, F.col("__r"), "__r.read_at", none_obs)
-              .unionByName(as_events(rd, 0, reading, "read_at", none_obs))
-              .unionByName(as_events(ob, 1, F.lit(None).cast(day_last.schema["__r"].dataType), obs_time,
-                                     [F.col(c) for c in obs_cols])))
-    w = (Window.partitionBy("__region", "__day")
-         .orderBy(F.col("__ts").asc(), F.col("__kind").asc(), F.col("__r.reading_id").desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    matched = events.withColumn("__m", F.last("__r", ignorenulls=True).over(w)).where(F.col("__kind") == 1)
-    in_range = F.col("__m.read_at") >= F.col(obs_time) - F.expr(f"INTERVAL {int(lookback_hours)} HOURS")
-    hit = F.when(in_range, F.col("__m"))
-    matched = matched.select(*obs_cols, hit.alias("__m"))
-    unmatchable = (obs.where(F.col(obs_region).isNull() | F.col(obs_time).isNull())
-                   .select(*obs_cols, F.lit(None).cast(day_last.schema["__r"].dataType).alias("__m")))
-    return matched.unionByName(unmatchable).select(*obs_cols, *[F.col(f"__m.{c}").alias(c) for c in reading_cols])
+    entries = readings.where(F.col("region").isNotNull()).select(
+        F.col("region").alias("__region"), F.unix_micros("read_at").alias("at"), F.col("reading_id").alias("id"),
+        F.struct(*reading_cols).alias("entry"))
+    keyed = obs.select("obs_id", obs_time, obs_region, F.col(obs_region).alias("__region"),
+                       F.unix_micros(obs_time).alias("at"))
+    matchable = F.col("__region").isNotNull() & F.col("at").isNotNull()
+    matched = attach_latest(keyed.where(matchable), entries, ["__region"]).unionByName(
+        keyed.where(~matchable), allowMissingColumns=True)
+    in_range = F.col("at") - F.unix_micros("entry.read_at") <= lookback_hours * HOUR_MICROS
+    return matched.select("obs_id", obs_time, obs_region,
+                          *[F.when(in_range, F.col(f"entry.{c}")).alias(c) for c in reading_cols])
 
 
 def station_gaps(readings: DataFrame, min_gap_hours: float = 72.0, bucket_days: int = 30) -> DataFrame:
@@ -134,8 +104,7 @@ def trailing_weather(obs: DataFrame, readings: DataFrame, days: int = 7, obs_reg
     # NaN readings are counted apart: subtracting a running total that holds one would leave NaN.
     parts = ["__n", "__rain", "__rain_n", "__rain_nan", "__temp", "__temp_n", "__temp_nan"]
     rd = readings.where(F.col("region").isNotNull()).select(
-        F.col("region").alias("__region"), F.col("read_at").alias("__ts_time"),
-        F.unix_micros("read_at").alias("__ts"),
+        F.col("region").alias("__region"), F.unix_micros("read_at").alias("at"),
         F.lit(1).cast("bigint").alias("__n"),
         F.coalesce(F.nanvl("rainfall_mm", F.lit(0.0)), F.lit(0.0)).alias("__rain"),
         F.col("rainfall_mm").isNotNull().cast("bigint").alias("__rain_n"),
@@ -143,7 +112,7 @@ def trailing_weather(obs: DataFrame, readings: DataFrame, days: int = 7, obs_reg
         F.coalesce(F.nanvl("temperature_c", F.lit(0.0)), F.lit(0.0)).alias("__temp"),
         F.col("temperature_c").isNotNull().cast("bigint").alias("__temp_n"),
         F.isnan("temperature_c").cast("bigint").alias("__temp_nan"),
-    ).withColumn("__day", F.floor(F.col("__ts") / F.lit(day_micros)).cast("bigint"))
+    ).withColumn("__day", F.floor(F.col("at") / F.lit(day_micros)).cast("bigint"))
     daily = rd.groupBy("__region", "__day").agg(*[F.sum(p).alias(p) for p in parts])
 
     keyed = obs.where(F.col(obs_region).isNotNull() & F.col(obs_time).isNotNull()).select(
@@ -158,21 +127,13 @@ def trailing_weather(obs: DataFrame, readings: DataFrame, days: int = 7, obs_reg
                  .join(daily, ["__region", "__day"], "inner").select("obs_id", *parts))
         pieces.append(whole)
 
-    # Probes: 'end' at t after equal readings (inclusive); 'start' at t - span before them (exclusive).
-    zero = [F.lit(0).cast(rd.schema[p].dataType).alias(p) for p in parts]
-    events = (rd.select("__region", "__day", "__ts", F.lit(0).alias("__kind"), F.lit(None).cast("bigint").alias("obs_id"),
-                        *parts)
-              .unionByName(keyed.select("__region", F.col("__d").alias("__day"), F.col("__t").alias("__ts"),
-                                        F.lit(1).alias("__kind"), "obs_id", *zero))
-              .unionByName(keyed.select("__region", (F.col("__d") - days).alias("__day"),
-                                        (F.col("__t") - span).alias("__ts"), F.lit(-1).alias("__kind"), "obs_id",
-                                        *zero)))
-    w = (Window.partitionBy("__region", "__day").orderBy("__ts", "__kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = events.select("obs_id", "__region", "__day", "__kind", *[F.sum(p).over(w).alias(p) for p in parts])
-    probes = running.where(F.col("__kind") != 0)
-    end_part = probes.where(F.col("__kind") == 1).select("obs_id", *parts)
-    start = probes.where(F.col("__kind") == -1)
+    # Running totals up to t, and up to just before t - span.
+    end = keyed.select("obs_id", "__region", F.col("__d").alias("__day"), F.col("__t").alias("at"), F.lit(True).alias("is_end"))
+    start = keyed.select("obs_id", "__region", (F.col("__d") - days).alias("__day"),
+                         (F.col("__t") - span - 1).alias("at"), F.lit(False).alias("is_end"))
+    running = attach_totals(end.unionByName(start), rd, ["__region", "__day"], parts)
+    end_part = running.where("is_end").select("obs_id", *parts)
+    start = running.where("NOT is_end")
     day_total = daily.select("__region", "__day", *[F.col(p).alias(p + "_day") for p in parts])
     start_part = (start.join(day_total, ["__region", "__day"], "left")
                   .select("obs_id", *[(F.coalesce(F.col(p + "_day"), F.lit(0)) - F.col(p)).alias(p) for p in parts]))

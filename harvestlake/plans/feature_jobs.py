@@ -12,11 +12,19 @@ from harvestlake.plans.tables import observations
 from harvestlake.schema import GOLD_COLUMNS, MEASURES, REQUIRED_COLUMNS, WEATHER_VOCABULARY
 
 
+LABELS = ["Region", "Soil_Type", "Crop", "Weather_Condition"]
+
+
 def mean_impute(spark: SparkSession, root: str) -> DataFrame:
     """Fill each measure's NULLs with its whole-table mean in the column's own type."""
     return cleaning.impute_mean(observations(spark, root), MEASURES)
 
 
+def label_standardise(spark: SparkSession, root: str) -> DataFrame:
+    """Replace each region, soil, crop and weather label by the most usual spelling of its variants."""
+    return cleaning.standardise_labels(observations(spark, root), LABELS)
+
+
 def round_measures(spark: SparkSession, root: str) -> DataFrame:
     """Round rainfall and temperature to two decimals in place."""
     return cleaning.round_columns(observations(spark, root), ["Rainfall_mm", "Temperature_Celsius"])
@@ -163,3 +171,11 @@ SELECT_NUMERIC_SQL = ("SELECT obs_id, field_id, Rainfall_mm, Temperature_Celsius
 REQUIRE_COLUMNS_SQL = "SELECT * FROM field_observations"
 
 OPTIONAL_FEATURES_SQL = _q.silver_sql(with_rainfall=False)
+
+
+def _usual_label(column: str) -> str:
+    return (f"(SELECT arg_min(label, (-n, label)) FROM (SELECT trim({column}, ' ') AS label, count(*) AS n FROM field_observations "
+            f"GROUP BY 1) WHERE lower(label) = lower(trim(o.{column}, ' ')) AND label <> '') AS {column}")
+
+
+LABEL_STANDARDISE_SQL = f"SELECT * REPLACE ({', '.join(map(_usual_label, LABELS))}) FROM field_observations o"

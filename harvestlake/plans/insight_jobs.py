@@ -116,8 +116,13 @@ def distinct_fields_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_sample_by_crop(spark: SparkSession, root: str) -> DataFrame:
-    """A reproducible ten-percent Bernoulli sample, the same rate within every crop."""
-    return observations(spark, root).sample(withReplacement=False, fraction=0.1, seed=20240601)
+    """A reproducible ten-percent Bernoulli sample, the same rate within every crop.
+
+    A row is drawn by a hash of its place in its file, so the sample does not depend on how files are split into tasks.
+    """
+    rows = observations(spark, root)
+    draw = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(20240601))
+    return rows.where(F.pmod(draw, F.lit(1000)) < 100)
 
 
 def feature_correlations(spark: SparkSession, root: str) -> DataFrame:

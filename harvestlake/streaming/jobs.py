@@ -74,17 +74,24 @@ def _work(spark: SparkSession, root: str, job: str, name: str) -> Iterator[str]:
 
 def weather_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The weather feed streamed with each reading passed on once."""
-    with _work(spark, root, "weather-dedup", "weather_feed") as work:
+    with _work(spark, root, "weather-first-arrivals", "weather_feed") as work:
         return weather.dedup_stream(spark, _stream(spark, root, "weather_feed"), f"{work}/out", f"{work}/checkpoint")
 
 
 def weather_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
     """Hourly regional windows of on-time readings from the streamed weather feed."""
-    with _work(spark, root, "weather-hourly", "weather_feed") as work:
+    with _work(spark, root, "hourly-weather", "weather_feed") as work:
         return weather.hourly_windows_stream(spark, _stream(spark, root, "weather_feed"), f"{work}/out",
                                              f"{work}/checkpoint")
 
 
+def rain_event_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Rain events per station, with duration, total and peak, from the streamed weather feed."""
+    with _work(spark, root, "station-rain", "weather_feed") as work:
+        return weather.rain_events_stream(spark, _stream(spark, root, "weather_feed"), f"{work}/out",
+                                          f"{work}/checkpoint")
+
+
 def streaming_row_features(spark: SparkSession, root: str) -> DataFrame:
     """Row-level silver features computed as observations arrive."""
     with _work(spark, root, "row-features", "field_observations") as work:
@@ -117,6 +124,18 @@ SELECT region, time_bucket(INTERVAL 1 HOUR, read_at AT TIME ZONE 'UTC') AT TIME
 FROM {_q.FIRST_ARRIVALS_SQL} WHERE arrived_at <= read_at + INTERVAL 2 HOUR GROUP BY 1, 2, 3
 """
 
+RAIN_EVENT_STREAM_SQL = f"""
+WITH wet AS (SELECT station_code, read_at, rainfall_mm,
+                    coalesce(read_at - lag(read_at) OVER w >= INTERVAL 6 HOUR, true) AS starts
+             FROM {_q.FIRST_ARRIVALS_SQL}
+             WHERE arrived_at <= read_at + INTERVAL 2 HOUR AND isfinite(rainfall_mm) AND rainfall_mm > 0
+             WINDOW w AS (PARTITION BY station_code ORDER BY read_at)),
+     numbered AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY station_code ORDER BY read_at) AS event FROM wet)
+SELECT station_code, min(read_at) AS event_start, max(read_at) AS event_end, count(*) AS n,
+       sum(rainfall_mm) AS total_rain_mm, max(rainfall_mm) AS max_rain_mm
+FROM numbered GROUP BY station_code, event
+"""
+
 STREAMING_ROW_FEATURES_SQL = f"""
 SELECT obs_id, loaded_at, {_q.r2(_q.r2('Rainfall_mm') + ' / 10')} AS Rainfall_cm,
        {_q.r2('Temperature_Celsius')} AS Temperature_C,

@@ -9,13 +9,13 @@ import os
 
 import pytest
 
-from harvestlake.plans import feature_jobs, insight_jobs, layer_jobs, profile_jobs, storage_jobs, weather_jobs
+from harvestlake.plans import feature_jobs, history_jobs, insight_jobs, layer_jobs, profile_jobs, storage_jobs, weather_jobs
 from harvestlake.streaming import jobs as stream_jobs
 
 from compare import assert_matches_sql, duck
 from data_folders import scale_dir
 
-MODULES = [feature_jobs, profile_jobs, insight_jobs, weather_jobs, storage_jobs, layer_jobs, stream_jobs]
+MODULES = [feature_jobs, profile_jobs, insight_jobs, history_jobs, weather_jobs, storage_jobs, layer_jobs, stream_jobs]
 
 
 def reference_cases():

@@ -162,3 +162,35 @@ def test_replaced_files_start_afresh_and_added_ones_resume(spark, scratch, parts
         assert counts() == {"North": 2, "South": 1}
     put("a.parquet", ["East", "East", "East"])
     assert counts() == {"East": 3} | ({"South": 1} if parts else {})
+
+
+def test_rain_events_survive_restart_and_replay(spark, scratch, folder):
+    run_in_two_stops(spark, scratch, os.path.join(folder, "weather_feed.parquet"), "arrived_at",
+                     weather.rain_events_stream, checker(folder, jobs.RAIN_EVENT_STREAM_SQL, "rain events"))
+
+
+@pytest.mark.parametrize("run", [weather.hourly_windows_stream, weather.rain_events_stream])
+def test_closed_results_are_logged_once_and_stay(spark, scratch, folder, run):
+    src = os.path.join(folder, "weather_feed.parquet")
+    source = os.path.join(scratch, "source")
+    split_table(src, source, "arrived_at", 5)
+    feed = stream_files(spark, source, "*.parquet", spark.read.parquet(src).schema)
+    out = os.path.join(scratch, "out")
+    result = {tuple(r)[:3] for r in run(spark, feed, out, os.path.join(scratch, "checkpoint")).collect()}
+    closed = spark.read.parquet(f"{out}/closed")
+    rows = [tuple(r)[:3] for r in closed.drop("batch_id").collect()]
+    assert closed.select("batch_id").distinct().count() == 5
+    assert len(rows) == len(set(rows)) and 0 < len(result - set(rows)) < len(rows) / 10 and set(rows) <= result
+
+
+def test_a_batch_leaves_other_months_unread(spark, scratch):
+    # Made-up readings: the second batch holds a re-sent one, and none of April.
+    batches = [[(1, "2024-04-30 01:00:00"), (2, "2024-05-04 01:00:00")], [(2, "2024-05-04 01:00:00"), (3, "2024-05-05 09:00:00")]]
+    seen = os.path.join(scratch, "seen")
+    for number, rows in enumerate(batches):
+        frame = spark.createDataFrame(rows, "reading_id long, t string").selectExpr(
+            "reading_id", "timestamp(t || 'Z') read_at", f"timestamp('2024-05-1{number}') arrived_at")
+        with weather.new_readings(spark, frame, number, seen) as fresh:
+            assert {r.reading_id for r in fresh.collect()} == [{1, 2}, {3}][number]
+        with open(os.path.join(seen, "month=2024-04", "batch_id=0", "part-x.parquet"), "w") as file:
+            file.write("deliberately damaged for this test")
