@@ -32,20 +32,42 @@ ENCODINGS = [("[0-9]+", DIGITS), ("[0-9a-f]+", DIGITS + "abcdef"), ("[0-9A-F]+",
 SPANS = "array<struct<start: int, kind: int, end: int, found: string>>"
 
 
+# A list that grows span by span: full parts and the last one. An array is copied for each item that is added, so a
+# single array would take a time that grows with the square of its length.
+PARTS = f"struct<full: array<{SPANS}>, last: {SPANS}>"
+PART_SPANS = 200
+
+
+def no_parts() -> Column:
+    return F.struct(F.array(), F.array()).cast(PARTS)
+
+
+def add_span(parts: Column, span: Column) -> Column:
+    full, last = parts["full"], parts["last"]
+    more = F.struct(full.alias("full"), F.array_append(last, span).alias("last"))
+    return F.when(F.size(last) < PART_SPANS, more).otherwise(
+        F.struct(F.array_append(full, last).alias("full"), F.array(span).alias("last")))
+
+
+def all_spans(parts: Column) -> Column:
+    return F.concat(F.flatten(parts["full"]), parts["last"])
+
+
 def matches(text: Column, pattern: str, kind: str) -> Column:
     """All matches of ``pattern`` from the left, with their places in code points, end exclusive."""
     hits, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    pieces = F.transform(hits, lambda hit, i: F.struct(F.length(F.get(gaps, i)).alias("gap"), hit.alias("hit")))
+    pieces = F.zip_with(hits, F.slice(gaps, F.lit(1), F.size(hits)),
+                        lambda hit, gap: F.struct(F.length(gap).alias("gap"), hit.alias("hit")))
 
     def add(done: Column, piece: Column) -> Column:
         start = done["end"] + piece["gap"]
         end = start + F.length(piece["hit"])
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), piece["hit"].alias("found"))
-        return F.struct(end.alias("end"), F.array_append(done["spans"], span).alias("spans"))
+        return F.struct(end.alias("end"), add_span(done["spans"], span).alias("spans"))
 
-    nothing = F.array().cast(SPANS)
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("end"), nothing.alias("spans")), add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(nothing)
+    start = F.struct(F.lit(0).alias("end"), no_parts().alias("spans"))
+    found = F.aggregate(pieces, start, add, lambda done: all_spans(done["spans"]))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
 
 
 def chance_beyond(z: Column) -> Column:
@@ -77,23 +99,47 @@ def surprise_if_random(found: Column) -> Column:
     return F.least(chosen, F.lit(1.0))
 
 
-def random_looking(candidates: Column, most_lost: float) -> Column:
-    """The candidates of one document that are not dismissed as ordinary text.
+def apart_from_known(spans: Column) -> Column:
+    """The candidates that overlap no span of another kind, found in one walk over all spans in order.
+
+    Candidates never overlap each other, so only the last one met can still turn out to overlap the next known span.
+    """
+    def step(seen: Column, span: Column) -> Column:
+        candidate, last = span["kind"] == KINDS.index("random"), seen["last"]
+        cut = ~candidate & (span["start"] < last["end"])
+        settled = F.when(candidate & last.isNotNull(), add_span(seen["kept"], last)).otherwise(seen["kept"])
+        return F.struct(
+            settled.alias("kept"),
+            F.when(candidate, F.when(span["start"] >= seen["reach"], span)).when(~F.coalesce(cut, F.lit(False)), last).alias("last"),
+            F.when(candidate, seen["reach"]).otherwise(F.greatest(seen["reach"], span["end"])).alias("reach"))
+
+    start = F.struct(no_parts().alias("kept"), F.lit(None).cast(SPANS[len("array<"):-1]).alias("last"), F.lit(0).alias("reach"))
+    return F.aggregate(F.array_sort(spans), start, step, lambda seen: all_spans(F.when(
+        seen["last"].isNotNull(), add_span(seen["kept"], seen["last"])).otherwise(seen["kept"])))
+
+
+def dismiss_ordinary(rows: DataFrame, most_lost: float) -> DataFrame:
+    """``rows`` with those of each document's ``candidates`` that are not dismissed as ordinary text.
 
     Dismissals follow the step-up rule of Benjamini and Hochberg with weights: of all candidates in order of
     their weighted surprise, the first i go for the largest i whose surprise is at most i * most_lost / count.
     Weights fall with length: the tests show less on a short string, so less is asked of it, and a long
     string goes only on strong evidence.
     """
-    rated = F.transform(candidates, lambda s: F.struct(
+    rated = F.transform("candidates", lambda s: F.struct(
         (surprise_if_random(s["found"]) * F.length(s["found"])).alias("surprise"), s.alias("span")))
-    inverse = F.aggregate(candidates, F.lit(0.0), lambda total, s: total + 1 / F.length(s["found"]))
-    # surprise * length * (sum of 1 / length) / count is the surprise over its weight; weights average 1.
-    ranked = F.array_sort(rated)
-    failing = F.transform(ranked, lambda r, i: F.when(r["surprise"] * inverse <= (i + 1) * most_lost, i + 1).otherwise(0))
-    dismissed = F.coalesce(F.array_max(failing), F.lit(0))
-    kept = F.slice(ranked, dismissed + 1, F.size(ranked))
-    return F.when(F.size(candidates) > 0, F.transform(kept, lambda r: r["span"])).otherwise(candidates)
+    inverse = F.aggregate("candidates", F.lit(0.0), lambda total, s: total + 1 / F.length(s["found"]))
+
+    def step(seen: Column, r: Column) -> Column:
+        # surprise * length * (sum of 1 / length) / count is the surprise over its weight; weights average 1.
+        i = seen["i"] + 1
+        low = r["surprise"] * seen["inverse"] <= i * most_lost
+        return F.struct(seen["inverse"].alias("inverse"), i.alias("i"), F.when(low, i).otherwise(seen["dismissed"]).alias("dismissed"))
+
+    start = F.struct(inverse.alias("inverse"), F.lit(0).alias("i"), F.lit(0).alias("dismissed"))
+    dismissed = F.aggregate("ranked", start, step, lambda seen: seen["dismissed"])
+    kept = F.slice("ranked", dismissed + 1, F.size("ranked"))["span"]
+    return rows.withColumn("ranked", F.array_sort(rated)).withColumn("candidates", kept).drop("ranked")
 
 
 def find_secrets(docs: DataFrame, most_lost: float = 0.01) -> DataFrame:
@@ -115,6 +161,6 @@ def find_secrets(docs: DataFrame, most_lost: float = 0.01) -> DataFrame:
         matches(text, ACCESS_KEY, "access").alias("access"), matches(text, HEX, "hex").alias("hex"),
         matches(text, CANDIDATE, "random").alias("candidates"))
     rows = rows.withColumn("known", F.concat("assign", "access", "hex"))
-    fresh = F.filter("candidates", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    rows = rows.withColumn("candidates", fresh)
-    return rows.select("doc_id", F.array_sort(F.concat("known", random_looking(F.col("candidates"), most_lost))).alias("spans"))
+    rows = rows.withColumn("candidates", apart_from_known(F.concat("known", "candidates")))
+    rows = dismiss_ordinary(rows, most_lost)
+    return rows.select("doc_id", F.array_sort(F.concat("known", "candidates")).alias("spans"))
