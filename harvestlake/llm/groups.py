@@ -13,7 +13,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
     Items that are a root themselves, or have no link, have no row. Every round ties each item's larger
     neighbours, then its smaller ones, to the smallest of them, which shrinks long chains as well as large
-    groups within a few rounds; one item is never gathered with all its neighbours.
+    groups within a few rounds; one item is never gathered with all its neighbours. Joins are merges: a table as
+    long as the list of items never goes whole to one machine.
     """
     stars = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .where("a <> b").distinct(), "links")
@@ -22,9 +23,9 @@ def connected_groups(links: DataFrame) -> DataFrame:
         before = now
         both = stars.union(stars.select("b", "a"))
         smallest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        larger = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        larger = both.join(smallest.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         smallest = larger.groupBy("a").agg(F.min("b").alias("low"))
-        stars = saved(larger.join(smallest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        stars = saved(larger.join(smallest.hint("merge"), "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                       .union(smallest).distinct(), "links")
     return stars.select(F.col("a").alias("item"), F.col("b").alias("root"))
 

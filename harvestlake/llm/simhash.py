@@ -7,7 +7,8 @@ puts every segment of 23 bits within 3 bits of exactly one codeword, so segments
 one bit apart share a codeword index if one side also gives the codewords near
 each of its neighbours. Those indices are the join keys; every candidate pair is
 then verified. All of this runs on distinct fingerprints, whatever the number of
-copies.
+copies. Both sides of every join grow with the corpus, so all of them are merge
+joins: broadcast ones would hold such a table in the memory of the driver.
 """
 
 from __future__ import annotations
@@ -135,7 +136,7 @@ def fingerprint_links(fingerprints: DataFrame, most_bits: int = MOST_BITS) -> Da
         raise ValueError(f"the keys find differences of up to {MOST_BITS} bits")
     keyed = fingerprints.mapInArrow(add_keys, "key int, fingerprint long")
     a, b = keyed.withColumnRenamed("fingerprint", "a"), keyed.withColumnRenamed("fingerprint", "b")
-    return (a.join(b, "key").where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits))
+    return (a.join(b.hint("merge"), "key").where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits))
             .select("a", "b").distinct())
 
 
@@ -143,7 +144,7 @@ def fingerprint_groups(rows: DataFrame, most_bits: int) -> DataFrame:
     """For rows with ``fingerprint``: each distinct one with its group's ``root`` fingerprint."""
     distinct = saved(rows.select("fingerprint").distinct(), "fingerprints")
     roots = connected_groups(fingerprint_links(distinct, most_bits)).withColumnRenamed("item", "fingerprint")
-    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    return distinct.join(roots.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int = MOST_BITS) -> DataFrame:
@@ -157,9 +158,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int = MO
     """
     rows = saved(with_fingerprints(docs.select("doc_id", "text"), shingle_words), "document-fingerprints")
     groups = fingerprint_groups(rows, most_bits)
-    smallest = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).join(groups, "fingerprint")
-    named = groups.join(smallest.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
-    return (rows.join(saved(named, "components"), "fingerprint")
+    smallest = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).join(groups.hint("merge"), "fingerprint")
+    named = groups.join(smallest.groupBy("root").agg(F.min("first_id").alias("component_id")).hint("merge"), "root")
+    return (rows.join(saved(named, "components").hint("merge"), "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
@@ -171,9 +172,9 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, most_bits: i
     """
     key = row_key()
     rows = saved(with_fingerprints(docs.select("doc_id", key.alias("key"), "text"), shingle_words), "document-fingerprints")
-    first = (rows.join(fingerprint_groups(rows, most_bits), "fingerprint")
+    first = (rows.join(fingerprint_groups(rows, most_bits).hint("merge"), "fingerprint")
              .groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first")))
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), key.alias("key"))
-    return (whole.join(first.select("first.key"), "key", "left_semi")
+    return (whole.join(first.select("first.key").hint("merge"), "key", "left_semi")
             .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
             .where("copy = 1").select("row.*"))
