@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestlake.functions.numeric import is_finite_double, utc_date, utc_year
-from harvestlake.operators.timelines import DAY_MICROS, attach_latest, attach_totals
+from harvestlake.operators.timelines import DAY_MICROS, YEAR_MICROS, attach_latest, attach_totals
 
 YIELD = "Yield_tons_per_hectare"
 
@@ -56,40 +56,42 @@ def field_histories(obs: DataFrame) -> DataFrame:
 
     ``obs`` holds all versions. A version adds its yield to its field when it is loaded and takes it away when the
     next one is, so a running total over the field's changes gives what was known at any moment. The version of the
-    observation itself that was known by then, if any, is taken off again.
+    observation itself that was known by then, if any, is taken off again. The versions of an observation are brought
+    together once, in one list, from which both the changes and the moments are read.
     """
-    rows = obs.select("obs_id", "field_id", "recorded_at", "Crop", YIELD, "loaded_at").distinct()
-    order = Window.partitionBy("obs_id").orderBy("loaded_at")
-    latest = F.last(F.struct("field_id", "recorded_at", "Crop", "loaded_at")).over(
-        order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    useful = F.col("field_id").isNotNull() & is_finite_double(YIELD)
-    versions = rows.select("*", latest.alias("latest"), F.lead("loaded_at").over(order).alias("replaced_at"),
-                           F.when(useful, 1).otherwise(0).cast("long").alias("n"), F.when(useful, F.col(YIELD)).otherwise(0.0).alias("total"))
-    loaded = versions.where(useful)
-    changes = loaded.select("field_id", "Crop", F.unix_micros("loaded_at").alias("at"), "n", "total").unionByName(
-        loaded.where("replaced_at IS NOT NULL").select(
-            "field_id", "Crop", F.unix_micros("replaced_at").alias("at"), (-F.col("n")).alias("n"), (-F.col("total")).alias("total")))
+    version = F.struct("loaded_at", "field_id", "recorded_at", "Crop", F.when(is_finite_double(YIELD), F.col(YIELD)).alias("total"))
+    lists = obs.groupBy("obs_id").agg(F.array_sort(F.collect_set(version)).alias("versions"))
+    replaced = lambda i: F.get("versions", i + 1)["loaded_at"]
+
+    def change(at, sign: int):
+        return lambda v, i: F.struct(v["field_id"].alias("field_id"), v["Crop"].alias("Crop"), F.unix_micros(at(v, i)).alias("at"),
+                                     F.lit(sign).cast("long").alias("n"), (v["total"] * sign).alias("total"))
+
+    changes = (lists.select(F.explode(F.concat(F.transform("versions", change(lambda v, i: v["loaded_at"], 1)),
+                                               F.transform("versions", change(lambda v, i: replaced(i), -1)))).alias("change"))
+               .select("change.*").where("field_id IS NOT NULL AND total IS NOT NULL AND at IS NOT NULL"))
 
     now = F.col("latest.recorded_at")
-    own = ((F.col("loaded_at") <= now) & F.coalesce(F.col("replaced_at") > now, F.lit(True))
-           & (F.col("field_id") == F.col("latest.field_id")))
-    own_crop = own & (F.col("Crop") == F.col("latest.Crop"))
-    mine = lambda known, value: F.coalesce(F.sum(F.when(known, F.col(value))), F.lit(0))
-    moments = (versions.where("latest.field_id IS NOT NULL AND latest.recorded_at IS NOT NULL")
-               .groupBy("obs_id", "latest").agg(mine(own, "n").alias("own_n"), mine(own, "total").alias("own_total"),
-                                                mine(own_crop, "n").alias("own_crop_n"), mine(own_crop, "total").alias("own_crop_total"))
-               .select("obs_id", "latest.field_id", "latest.recorded_at", "latest.Crop", "own_n", "own_total", "own_crop_n",
-                       "own_crop_total", F.unix_micros("latest.recorded_at").alias("at")))
+    known = F.filter("versions", lambda v, i: (v["loaded_at"] <= now) & F.coalesce(replaced(i) > now, F.lit(True)))
+    own = F.get(known, F.lit(0))
+    moments = (lists.withColumn("latest", F.element_at("versions", -1))
+               .where("latest.field_id IS NOT NULL AND latest.recorded_at IS NOT NULL").withColumn("own", own)
+               .select("obs_id", "latest.field_id", "latest.recorded_at", "latest.Crop", F.unix_micros(now).alias("at"),
+                       F.when(F.col("own.field_id") == F.col("latest.field_id"), F.col("own.total")).alias("own_total"),
+                       F.coalesce(F.col("own.Crop") == F.col("latest.Crop"), F.lit(False)).alias("own_crop")))
     sums = ["n", "total"]
-    by_field = attach_totals(moments, changes.drop("Crop"), ["field_id"], sums, DAY_MICROS).withColumnsRenamed(
+    by_field = attach_totals(moments, changes.drop("Crop"), ["field_id"], sums, YEAR_MICROS).withColumnsRenamed(
         {"n": "field_n", "total": "field_total"})
-    with_crop = attach_totals(by_field.where("Crop IS NOT NULL"), changes.where("Crop IS NOT NULL"), ["field_id", "Crop"], sums, DAY_MICROS)
-    both = with_crop.unionByName(by_field.where("Crop IS NULL"), allowMissingColumns=True)
-    prior_n, crop_n = F.col("field_n") - F.col("own_n"), F.coalesce(F.col("n") - F.col("own_crop_n"), F.lit(0))
+    both = attach_totals(by_field, changes.where("Crop IS NOT NULL"), ["field_id", "Crop"], sums, YEAR_MICROS)
+
+    mine = F.col("own_total").isNotNull()
+    same = mine & F.col("own_crop")
+    off = lambda counted, n, total: (F.col(n) - F.when(counted, 1).otherwise(0),
+                                     F.col(total) - F.when(counted, F.col("own_total")).otherwise(0.0))
+    (prior_n, prior_total), (crop_n, crop_total) = off(mine, "field_n", "field_total"), off(same, "n", "total")
     return both.select("obs_id", "field_id", "recorded_at", "Crop", prior_n.alias("prior_n"),
-                       F.when(prior_n > 0, (F.col("field_total") - F.col("own_total")) / prior_n).alias("prior_mean_yield"),
-                       crop_n.alias("prior_crop_n"),
-                       F.when(crop_n > 0, (F.col("total") - F.col("own_crop_total")) / crop_n).alias("prior_crop_mean_yield"))
+                       F.when(prior_n > 0, prior_total / prior_n).alias("prior_mean_yield"), crop_n.alias("prior_crop_n"),
+                       F.when(crop_n > 0, crop_total / crop_n).alias("prior_crop_mean_yield"))
 
 
 def dry_spells(obs: DataFrame, readings: DataFrame, dry_below_mm: float = 1.0) -> DataFrame:

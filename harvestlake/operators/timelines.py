@@ -1,9 +1,10 @@
 """Matching moments with what came before them in the same group, without pairing rows.
 
 Each group's time is cut into buckets of equal length. What earlier buckets leave behind is carried into each bucket
-on a table with one row per bucket, so a group with a large share of all rows spreads over many tasks.
+on a table with one row per bucket, so a group with a large share of all rows spreads over many tasks. That table
+stays small if buckets are long enough to hold many rows of a usual group.
 
-Both functions take two tables with the columns ``by``, never NULL, and ``at`` in microseconds.
+Both functions take two tables with the columns ``by``, where NULL equals NULL, and ``at`` in microseconds.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 DAY_MICROS = 86_400_000_000
 HOUR_MICROS = 3_600_000_000
+YEAR_MICROS = 365 * DAY_MICROS
 
 
 def _bucket(micros: int):

@@ -94,3 +94,13 @@ def test_timelines_do_not_depend_on_the_bucket(spark, micros):
     totals = {tuple(r)[:2]: r.entry for r in timelines.attach_totals(moments, entries, ["g"], ["entry"], micros).collect()}
     assert latest == dict(zip([(g, t) for g in "abc" for t in (2, 3, 8, 20, 90)], [None, 3, 3, 20, 21, None, None, 41, 41, 41] + [None] * 5))
     assert totals == dict(zip([(g, t) for g in "abc" for t in (2, 3, 8, 20, 90)], [0, 6, 6, 35, 56, 0, 0, 85, 85, 85] + [0] * 5))
+
+
+def test_field_histories_bring_versions_together_once(spark):
+    obs = observations(spark, [(i, i % 3, "Rice", 2.0 + i, f"2020-01-1{i} 00:00:00", f"2020-0{month}-20 00:00:00")
+                               for i in range(9) for month in (1, 2)])
+    found = histories.field_histories(obs)
+    assert len(found.collect()) == 9
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    moved = [line for line in plan if "Exchange hashpartitioning(obs_id" in line and "ReusedExchange" not in line]
+    assert len(moved) == 1
