@@ -7,7 +7,9 @@ edits, by those of its substrings that can stand for one of their segments.
 Lines that meet are compared by edit distance within a band around the diagonal,
 a whole column of the band in one machine word. Only groups of similar lines are
 wanted: all lines that share a segment are first compared with two of them, and
-then only lines that are still in different groups.
+then only lines that are still in different groups and also share most of their
+pairs of neighbouring letters. So a passage that many different lines have in
+common does not bring each of them together with all others.
 """
 
 from __future__ import annotations
@@ -75,6 +77,31 @@ def segment_keys(most_edits: int, characters_per_edit: int):
     return keys
 
 
+def letter_pair_hashes(most_edits: int):
+    """For lines with their ``id``: several ``hashes``, of which lines up to ``most_edits`` apart share at least one.
+
+    An edit takes away up to two pairs of neighbouring letters and adds up to two. All pairs are dealt over one part
+    more than edits can change, and each hash stands for the pairs of one part, in any order.
+    """
+    parts = 4 * most_edits + 1
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches, "line", 4 << 20):
+            lines = [line + "\n" for line in batch.column("line").to_pylist()]
+            ends = np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)))
+            letters = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+            pairs = (letters << np.uint64(32) | np.roll(letters, -1)) * np.uint64(ODD)
+            pairs = (pairs ^ pairs >> np.uint64(32)) * np.uint64(ODD)
+            pairs ^= pairs >> np.uint64(29)
+            pairs[ends - 1] = 0  # the next letter is another line's
+            part = pairs % np.uint64(parts)
+            sums = [np.add.reduceat(np.where(part == i, pairs, np.uint64(0)), np.r_[0, ends[:-1]]) + np.uint64(i) for i in range(parts)]
+            values = pa.array(np.stack(sums, 1).ravel().view(np.int64))
+            offsets = pa.array(np.arange(len(lines) + 1, dtype=np.int32) * parts)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(offsets, values)], names=["id", "hashes"])
+    return hashes
+
+
 def padded(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The texts' code points, each raised by one, as columns of a table filled up with zeros, and their lengths."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -118,6 +145,27 @@ def within_distance(a: list[str], b: list[str], most_edits: int) -> np.ndarray:
     return (distance <= most_edits) & (np.abs(rows - columns) <= most_edits)
 
 
+def without_common_ends(a: list[str], b: list[str]) -> tuple[list[str], list[str]]:
+    """Pairs of texts without the beginning and the end that both share; their distance stays the same."""
+    for _ in range(2):  # the second time, the texts are reversed
+        first, second = padded(a)[0], padded(b)[0]
+        shorter = min(len(first), len(second))
+        same = np.vstack([first[:shorter] != second[:shorter], np.ones((1, len(a)), bool)]).argmax(0).tolist()
+        a, b = ([text[n:][::-1] for text, n in zip(texts, same)] for texts in (a, b))
+    return a, b
+
+
+def in_portions(lengths: np.ndarray, allowed: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of pairs with equally many edits ``allowed`` and similar lengths, a few million characters at once."""
+    order, start = np.lexsort((lengths, allowed)), 0
+    while start < len(order):
+        stop, edits = start + 1, allowed[order[start]]
+        while stop < len(order) and allowed[order[stop]] == edits and (stop - start) * lengths[order[stop]] < 4_000_000:
+            stop += 1
+        yield order[start:stop]
+        start = stop
+
+
 def verify(most_edits: int, characters_per_edit: int, close: int):
     """Keeps the pairs whose lines are near each other, by the shorter one's length."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,16 +173,15 @@ def verify(most_edits: int, characters_per_edit: int, close: int):
             a, b = (batch.column(c).to_pylist() for c in ("a_line", "b_line"))
             shorter = np.fromiter((min(len(x), len(y)) for x, y in zip(a, b)), np.int64, len(a))
             allowed = np.maximum(sure_edits(shorter, most_edits, characters_per_edit), np.minimum(shorter // close, WIDEST_BAND))
-            order, near, start = np.lexsort((shorter, allowed)), np.zeros(len(a), bool), 0
-            while start < len(order):  # as many pairs at once as fit in a few million characters
-                stop, edits = start + 1, int(allowed[order[start]])
-                while stop < len(order) and allowed[order[stop]] == edits and (stop - start) * shorter[order[stop]] < 4_000_000:
-                    stop += 1
-                part = order[start:stop]
+            for part in in_portions(shorter, allowed):
+                for i, *rest in zip(part, *without_common_ends([a[i] for i in part], [b[i] for i in part])):
+                    a[i], b[i] = rest
+            near, longer = np.zeros(len(a), bool), np.fromiter((max(len(x), len(y)) for x, y in zip(a, b)), np.int64, len(a))
+            for part in in_portions(longer, allowed):
+                edits = int(allowed[part[0]])
                 for band in sorted({min(edits, NARROW_BAND), edits}):  # a narrow band is fast and mostly enough
                     part = part[~near[part]]
                     near[part] = within_distance([a[i] for i in part], [b[i] for i in part], band)
-                start = stop
             yield batch.select(["a", "b"]).filter(pa.array(near))
     return check
 
@@ -173,21 +220,24 @@ def similar_lines(lines: DataFrame, most_edits: int = MOST_EDITS, characters_per
         return saved(pairs.join(named("a"), "a").join(named("b"), "b")
                      .mapInArrow(verify(most_edits, characters_per_edit, close), "a long, b long"), "similar-lines")
 
-    links = None
+    roots = None
     for _ in range(2):
         new = linked(met.select("root", F.col("id").alias("a"), F.explode("ends").alias("end")).where("root <> end.root")
                      .select("a", F.col("end.id").alias("b")), close)
-        links = new if links is None else links.union(new)
-        roots = connected_groups(links)
+        roots = connected_groups(new if roots is None else new.union(roots))
         # The lowest and the highest are done: all lines that share the segment were compared with them.
         others = met.where("id <> ends[0].id AND id <> ends[1].id").select("key", "id", "own")
         others = others.join(roots.withColumnRenamed("item", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
         met = meeting(others, "separate-lines")
+    alike = (texts.join(met.select("id").distinct(), "id", "left_semi").select("id", "line")
+             .mapInArrow(letter_pair_hashes(most_edits), "id long, hashes array<long>"))
+    met = met.join(alike, "id").select("key", "id", "own", "root", F.explode("hashes").alias("hash"))
+    met = meeting(met.withColumn("key", F.xxhash64("key", "hash")), "alike-lines")
     left = met.where("own").select("key", F.col("id").alias("a"), F.col("root").alias("a_root"))
     right = met.select("key", F.col("id").alias("b"), F.col("root").alias("b_root"))
     more = linked(left.join(right, "key").where("a_root <> b_root").select("a", "b"), NEVER)
     if not more.isEmpty():
-        roots = connected_groups(links.union(more))
+        roots = connected_groups(more.union(roots))
     members = roots.select(F.col("item").alias("id"), "root").union(roots.select("root", "root").distinct())
     return members.join(texts.select("id", "check"), "id")
 
