@@ -7,9 +7,9 @@ edits, by those of its substrings that can stand for one of their segments.
 Lines that meet are compared by edit distance within a band around the diagonal,
 a whole column of the band in one machine word. Only groups of similar lines are
 wanted: all lines that share a segment are first compared with two of them, and
-then only lines that are still in different groups and also share most of their
-pairs of neighbouring letters. So a passage that many different lines have in
-common does not bring each of them together with all others.
+then only lines that are still in different groups and also agree in one part of
+their pairs of neighbouring letters. So a passage that many different lines have
+in common does not bring each of them together with all others.
 """
 
 from __future__ import annotations
